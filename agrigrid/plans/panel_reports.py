@@ -16,6 +16,9 @@ from agrigrid.functions.dates import month_start, week_start
 from agrigrid.operators.ranking import top_k
 from agrigrid.operators.runs import day_runs
 from agrigrid.plans.parcels import (
+    CLEAN_METADATA_SQL,
+    PANEL_SQL,
+    TRUSTED_DAYS_SQL,
     ParcelTables,
     build_panel,
     clean_metadata,
@@ -409,3 +412,172 @@ def run_ndvi_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_approx_ndvi_quantiles_by_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_ndvi_quantiles_by_crop(_panel(spark, tables_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same analyses over the raw tables; the tests
+# compare each analysis with its statement.
+
+_PANEL = f"WITH panel AS ({PANEL_SQL}), trusted AS ({TRUSTED_DAYS_SQL})\n"
+
+BEFORE_AFTER_BY_PARCEL_SQL = _PANEL + """
+SELECT parcel_id, min(crop_type) AS crop_type, min(mill_id) AS mill_id,
+  avg(ndvi_value) FILTER (WHERE "window" = 'before') AS mean_ndvi_before,
+  count(*) FILTER (WHERE "window" = 'before') AS days_before,
+  avg(ndvi_value) FILTER (WHERE "window" = 'after') AS mean_ndvi_after,
+  count(*) FILTER (WHERE "window" = 'after') AS days_after,
+  avg(ndvi_value) FILTER (WHERE "window" = 'after') - avg(ndvi_value) FILTER (WHERE "window" = 'before') AS ndvi_change
+FROM trusted WHERE "window" IS NOT NULL GROUP BY parcel_id
+"""
+
+BEFORE_AFTER_BY_MILL_SQL = _PANEL + """
+SELECT mill_id,
+  avg(ndvi_value) FILTER (WHERE "window" = 'before') AS mean_ndvi_before,
+  avg(ndvi_value) FILTER (WHERE "window" = 'after') AS mean_ndvi_after,
+  CAST(count(DISTINCT parcel_id) FILTER (WHERE "window" IS NOT NULL) AS INTEGER) AS n_parcels
+FROM trusted GROUP BY mill_id
+"""
+
+AREA_WEIGHTED_SQL = f"""
+WITH p AS ({BEFORE_AFTER_BY_PARCEL_SQL}),
+areas AS (SELECT parcel_id, min(area_hectares) AS area FROM ({PANEL_SQL}) GROUP BY parcel_id),
+j AS (SELECT p.*, areas.area FROM p LEFT JOIN areas USING (parcel_id))
+SELECT crop_type,
+  CASE WHEN coalesce(sum(area) FILTER (WHERE mean_ndvi_before IS NOT NULL AND area IS NOT NULL), 0) > 0
+       THEN sum(area * mean_ndvi_before) FILTER (WHERE mean_ndvi_before IS NOT NULL AND area IS NOT NULL)
+            / sum(area) FILTER (WHERE mean_ndvi_before IS NOT NULL AND area IS NOT NULL) END AS mean_ndvi_before,
+  coalesce(sum(area) FILTER (WHERE mean_ndvi_before IS NOT NULL AND area IS NOT NULL), 0.0) AS area_before,
+  CASE WHEN coalesce(sum(area) FILTER (WHERE mean_ndvi_after IS NOT NULL AND area IS NOT NULL), 0) > 0
+       THEN sum(area * mean_ndvi_after) FILTER (WHERE mean_ndvi_after IS NOT NULL AND area IS NOT NULL)
+            / sum(area) FILTER (WHERE mean_ndvi_after IS NOT NULL AND area IS NOT NULL) END AS mean_ndvi_after,
+  coalesce(sum(area) FILTER (WHERE mean_ndvi_after IS NOT NULL AND area IS NOT NULL), 0.0) AS area_after
+FROM j GROUP BY crop_type
+"""
+
+TOP_UPLIFT_PARCELS_SQL = f"""
+SELECT crop_type, CAST(row_number() OVER (PARTITION BY crop_type ORDER BY ndvi_change DESC, parcel_id) AS INTEGER) AS rank,
+  parcel_id, ndvi_change
+FROM ({BEFORE_AFTER_BY_PARCEL_SQL}) WHERE ndvi_change IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+NDVI_PEAK_DAY_SQL = _PANEL + """
+SELECT parcel_id, min(crop_type) AS crop_type, max(ndvi_value) AS peak_ndvi,
+  arg_min(date, (-ndvi_value, date)) AS peak_date,
+  CAST(arg_min(days_from_sowing, (-ndvi_value, date)) AS INTEGER) AS days_after_sowing
+FROM trusted WHERE days_from_sowing >= 0 GROUP BY parcel_id
+"""
+
+NDVI_TREND_SQL = _PANEL + """
+SELECT parcel_id, regr_slope(ndvi_value, days_from_sowing) AS slope,
+  regr_intercept(ndvi_value, days_from_sowing) AS intercept, count(*) AS points
+FROM trusted WHERE days_from_sowing BETWEEN 0 AND 30
+GROUP BY parcel_id HAVING min(days_from_sowing) < max(days_from_sowing)
+"""
+
+WEEKLY_CROP_NDVI_SQL = _PANEL + """
+SELECT crop_type, CAST(date_trunc('week', date) AS DATE) AS week_start, avg(ndvi_value) AS mean_ndvi,
+  count(*) AS trusted_days, count(DISTINCT parcel_id) AS parcels
+FROM panel WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL GROUP BY ALL
+"""
+
+CROP_MONTH_PIVOT_SQL = _PANEL + "SELECT crop_type, " + ", ".join(
+    f"avg(ndvi_value) FILTER (WHERE month(date) = {m}) AS m{m:02d}" for m in range(1, 13)
+) + """
+FROM panel WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL GROUP BY crop_type
+"""
+
+MONTHLY_MILL_SUMMARY_SQL = _PANEL + """
+SELECT mill_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS parcel_days,
+  count(*) FILTER (WHERE NOT missing_reading) AS observed_days,
+  avg(ndvi_value) FILTER (WHERE sensor_status = 'ok') AS mean_ndvi,
+  avg(temperature_c) AS mean_temperature_c, avg(rainfall_mm) AS mean_rainfall_mm
+FROM panel GROUP BY ALL
+"""
+
+RAINFALL_MONTHLY_TOTALS_SQL = _PANEL + """
+SELECT parcel_id, CAST(date_trunc('month', date) AS DATE) AS month, count(rainfall_mm) AS rain_observed_days,
+  sum(rainfall_mm) AS total_rainfall_mm, count(*) FILTER (WHERE rainfall_mm > 0) AS wet_days
+FROM panel GROUP BY ALL
+"""
+
+SOWINGS_PER_WEEK_SQL = f"""
+SELECT crop_type, CAST(date_trunc('week', sowing_date) AS DATE) AS week_start, count(*) AS parcels
+FROM ({CLEAN_METADATA_SQL}) WHERE sowing_date IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_NDVI_7D_SQL = _PANEL + """
+SELECT parcel_id, date,
+  avg(CASE WHEN sensor_status = 'ok' THEN ndvi_value END) OVER w AS ndvi_7d_mean,
+  CAST(count(CASE WHEN sensor_status = 'ok' THEN ndvi_value END) OVER w AS INTEGER) AS trusted_days_7d
+FROM panel
+WINDOW w AS (PARTITION BY parcel_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+"""
+
+MISSING_RATE_BY_PARCEL_SQL = _PANEL + """
+SELECT parcel_id, count(*) AS calendar_days, count(*) FILTER (WHERE NOT missing_reading) AS observed_days,
+  count(*) FILTER (WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL) AS trusted_days,
+  100.0 * (count(*) - count(*) FILTER (WHERE NOT missing_reading)) / count(*) AS missing_percent,
+  min(date) FILTER (WHERE NOT missing_reading) AS first_reading_date,
+  max(date) FILTER (WHERE NOT missing_reading) AS last_reading_date
+FROM panel GROUP BY parcel_id
+"""
+
+MISSING_RATE_BY_MILL_SQL = _PANEL + """
+SELECT mill_id, count(DISTINCT parcel_id) AS parcels, count(*) AS parcel_days,
+  count(*) FILTER (WHERE missing_reading) AS gap_days,
+  100.0 * count(*) FILTER (WHERE missing_reading) / count(*) AS missing_percent
+FROM panel GROUP BY mill_id
+"""
+
+QUALITY_ROLLUP_SQL = _PANEL + """
+SELECT CASE grouping(mill_id, crop_type) WHEN 0 THEN 'mill_crop' WHEN 1 THEN 'mill' ELSE 'all' END AS level,
+  mill_id, crop_type, count(*) AS parcel_days, count(*) FILTER (WHERE NOT missing_reading) AS observed_days,
+  count(*) FILTER (WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL) AS trusted_days,
+  count(*) FILTER (WHERE is_bad_sensor) AS bad_sensor_days
+FROM panel GROUP BY ROLLUP (mill_id, crop_type)
+"""
+
+GAP_RUNS_SQL = _PANEL + """
+SELECT parcel_id, min(date) AS gap_start, max(date) AS gap_end, CAST(max(date) - min(date) + 1 AS INTEGER) AS gap_days
+FROM (SELECT parcel_id, date, date - CAST(row_number() OVER (PARTITION BY parcel_id ORDER BY date) AS INTEGER) AS grp
+      FROM panel WHERE missing_reading)
+GROUP BY parcel_id, grp
+"""
+
+SENSOR_DOWNTIME_RUNS_SQL = _PANEL + """
+SELECT parcel_id, min(date) AS run_start, max(date) AS run_end, CAST(max(date) - min(date) + 1 AS INTEGER) AS run_days,
+  CAST(count(*) FILTER (WHERE sensor_status = 'error') AS INTEGER) AS error_days
+FROM (SELECT parcel_id, date, sensor_status,
+        date - CAST(row_number() OVER (PARTITION BY parcel_id ORDER BY date) AS INTEGER) AS grp
+      FROM panel WHERE sensor_status IN ('error', 'unknown'))
+GROUP BY parcel_id, grp
+"""
+
+STATUS_TRANSITIONS_SQL = _PANEL + """
+SELECT parcel_id,
+  count(*) FILTER (WHERE cons AND prev <> cur) AS status_changes,
+  count(*) FILTER (WHERE cons AND prev = 'ok' AND cur IN ('error', 'unknown')) AS ok_to_bad,
+  count(*) FILTER (WHERE cons AND prev IN ('error', 'unknown') AND cur = 'ok') AS bad_to_ok
+FROM (SELECT parcel_id, sensor_status AS cur, lag(sensor_status) OVER w AS prev,
+        coalesce(date - lag(date) OVER w = 1, false) AS cons
+      FROM panel WINDOW w AS (PARTITION BY parcel_id ORDER BY date))
+GROUP BY parcel_id
+"""
+
+PANEL_CONTRACT_SQL = _PANEL + """
+SELECT count(*) AS output_rows, 19 AS output_columns,
+  count(*) - count(DISTINCT (parcel_id, date)) AS duplicate_keys,
+  count(DISTINCT parcel_id) AS parcels, count(DISTINCT date) AS days,
+  count(*) = count(DISTINCT parcel_id) * count(DISTINCT date) AS grid_complete
+FROM panel
+"""
+
+NDVI_ANOMALY_SCORES_SQL = _PANEL + """
+SELECT parcel_id, date, crop_type, ndvi_value, count(*) OVER g AS group_days,
+  avg(ndvi_value) OVER g AS crop_day_mean, stddev_pop(ndvi_value) OVER g AS crop_day_stddev,
+  CASE WHEN count(*) OVER g >= 3 AND stddev_pop(ndvi_value) OVER g <> 0
+       THEN (ndvi_value - avg(ndvi_value) OVER g) / stddev_pop(ndvi_value) OVER g END AS z_score
+FROM panel WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL
+WINDOW g AS (PARTITION BY crop_type, date)
+"""

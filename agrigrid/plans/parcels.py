@@ -307,7 +307,9 @@ def blank_key(col: str = "parcel_id") -> Column:
 # registered as a view under its table name).  The tests compare the Spark
 # plans above with these statements.
 
-CLEAN_READINGS_SQL = r"""
+def clean_readings_sql(source: str = "parcel_readings") -> str:
+    """Clean readings over ``source`` (a table name or a parenthesised query)."""
+    return r"""
 SELECT
   trim(parcel_id, ' ') AS parcel_id,
   date AS date_raw,
@@ -330,10 +332,13 @@ SELECT
 FROM (
   SELECT *, try_cast(ndvi_value AS DOUBLE) AS n, try_cast(temperature_c AS DOUBLE) AS t,
          try_cast(rainfall_mm AS DOUBLE) AS r
-  FROM parcel_readings
+  FROM """ + source + """
 )
 """
 
+
+CLEAN_READINGS_SQL = clean_readings_sql()
+
 CLEAN_METADATA_SQL = r"""
 SELECT
   trim(parcel_id, ' ') AS parcel_id,
@@ -347,7 +352,9 @@ SELECT
 FROM (SELECT *, try_cast(area_hectares AS DOUBLE) AS a FROM parcel_metadata)
 """
 
-DAILY_READINGS_SQL = f"""
+
+def daily_readings_sql(source: str = "parcel_readings") -> str:
+    return f"""
 SELECT parcel_id, date,
   avg(ndvi_value) AS ndvi_value, avg(temperature_c) AS temperature_c, avg(rainfall_mm) AS rainfall_mm,
   count(*) AS source_rows,
@@ -357,13 +364,18 @@ SELECT parcel_id, date,
     WHEN 3 THEN 'error' WHEN 2 THEN 'unknown' ELSE 'ok' END AS sensor_status,
   max(CASE sensor_status WHEN 'ok' THEN 0 ELSE 1 END) = 1 AS is_bad_sensor,
   count(*) > 1 AS was_duplicate_key
-FROM ({CLEAN_READINGS_SQL}) AS clean
+FROM ({clean_readings_sql(source)}) AS clean
 GROUP BY parcel_id, date
 """
 
-PANEL_SQL = f"""
-WITH daily AS ({DAILY_READINGS_SQL}),
-meta AS ({CLEAN_METADATA_SQL}),
+
+DAILY_READINGS_SQL = daily_readings_sql()
+
+
+def panel_sql(source: str = "parcel_readings", register_sql: str = CLEAN_METADATA_SQL) -> str:
+    return f"""
+WITH daily AS ({daily_readings_sql(source)}),
+meta AS ({register_sql}),
 bounds AS (SELECT min(date) AS lo, max(date) AS hi FROM daily),
 cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds WHERE lo IS NOT NULL)
 SELECT m.parcel_id, c.date, m.mill_id, m.crop_type, m.sowing_date, m.area_hectares,
@@ -382,24 +394,37 @@ FROM meta m CROSS JOIN cal c
 LEFT JOIN daily d ON d.parcel_id = m.parcel_id AND d.date = c.date
 """
 
-TRUSTED_DAYS_SQL = f"""
+
+PANEL_SQL = panel_sql()
+
+
+def trusted_days_sql(panel: str = "") -> str:
+    return f"""
 SELECT parcel_id, date, crop_type, mill_id, ndvi_value,
   CAST(date - sowing_date AS INTEGER) AS days_from_sowing,
   CASE WHEN date - sowing_date BETWEEN -30 AND -1 THEN 'before'
        WHEN date - sowing_date BETWEEN 0 AND 30 THEN 'after' END AS "window"
-FROM ({PANEL_SQL}) AS panel
+FROM ({panel or PANEL_SQL}) AS panel
 WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL
 """
 
-CROP_SUMMARY_SQL = f"""
+
+TRUSTED_DAYS_SQL = trusted_days_sql()
+
+
+def crop_summary_sql(panel: str = "") -> str:
+    return f"""
 SELECT crop_type,
   avg(CASE WHEN "window" = 'before' THEN ndvi_value END) AS mean_ndvi_before,
   avg(CASE WHEN "window" = 'after' THEN ndvi_value END) AS mean_ndvi_after,
   CAST(count(DISTINCT CASE WHEN "window" IS NOT NULL THEN parcel_id END) AS INTEGER) AS n_parcels
-FROM ({TRUSTED_DAYS_SQL}) AS trusted
+FROM ({trusted_days_sql(panel)}) AS trusted
 GROUP BY crop_type
 """
 
+
+CROP_SUMMARY_SQL = crop_summary_sql()
+
 AUDIT_SQL = f"""
 SELECT
   (SELECT count(*) FROM parcel_readings) AS reading_rows,

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from agrigrid.functions.dates import SLASH_DAY_FIRST, shape_name, utc_day
 from agrigrid.operators.profile import copy_profile, known_keys, repeat_profile, with_known_flag
 from agrigrid.operators.ranking import global_top_k
-from agrigrid.plans.parcels import ParcelTables, clean_metadata, clean_readings, daily_readings, panel_from
+from agrigrid.plans.parcels import (
+    CLEAN_METADATA_SQL,
+    CLEAN_READINGS_SQL,
+    PANEL_SQL,
+    ParcelTables,
+    clean_metadata,
+    clean_readings,
+    daily_readings,
+    panel_from,
+)
 
 # ---------------------------------------------------------------- reports
 
@@ -245,3 +254,118 @@ def run_reading_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     tables, clean = _clean(spark, tables_dir)
     register = clean_metadata(tables.metadata())
     return reading_reconciliation(clean, register, panel_from(daily_readings(clean), register))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same reports over the raw tables; the tests
+# compare each report with its statement.
+
+_CLEAN = f"WITH clean AS ({CLEAN_READINGS_SQL}), meta AS ({CLEAN_METADATA_SQL}),\n" \
+    "known AS (SELECT DISTINCT parcel_id FROM meta WHERE parcel_id IS NOT NULL AND parcel_id <> '')\n"
+
+DATE_PARSE_COVERAGE_SQL = _CLEAN + r"""
+SELECT shape, count(*) AS rows, count(date) AS parsed_rows FROM (
+  SELECT date, CASE
+    WHEN regexp_full_match(date_raw, '\d{4}-\d{2}-\d{2}') THEN 'iso'
+    WHEN regexp_full_match(date_raw, '\d{1,2}/\d{1,2}/\d{4}') THEN 'slash'
+    WHEN regexp_full_match(date_raw, '\d{1,2}-[A-Za-z]{3}-\d{4}') THEN 'month_name'
+    ELSE 'other' END AS shape
+  FROM clean) GROUP BY shape
+"""
+
+STATUS_CENSUS_SQL = _CLEAN + """
+SELECT sensor_status_raw, sensor_status, count(*) AS rows FROM clean GROUP BY ALL
+"""
+
+VIOLATIONS_BY_STATUS_SQL = _CLEAN + """
+SELECT sensor_status, count(*) AS rows,
+  count(*) FILTER (WHERE ndvi_invalid) AS invalid_ndvi_rows,
+  count(*) FILTER (WHERE temperature_invalid) AS invalid_temperature_rows,
+  count(*) FILTER (WHERE rainfall_invalid) AS invalid_rainfall_rows
+FROM clean GROUP BY sensor_status
+"""
+
+DUPLICATE_PROFILE_SQL = _CLEAN + """
+SELECT count(*) AS duplicate_groups, coalesce(sum(n), 0)::BIGINT AS rows_in_groups,
+  (coalesce(sum(n), 0) - count(*))::BIGINT AS extra_rows
+FROM (SELECT parcel_id, date, count(*) AS n FROM clean
+      WHERE parcel_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL HAVING count(*) > 1)
+"""
+
+EXACT_REPEAT_PROFILE_SQL = """
+SELECT coalesce(sum(n), 0)::BIGINT AS input_rows, count(*) AS distinct_rows,
+  count(*) FILTER (WHERE n > 1) AS repeated_groups, (coalesce(sum(n), 0) - count(*))::BIGINT AS extra_rows
+FROM (SELECT count(*) AS n FROM parcel_readings
+      GROUP BY parcel_id, date, ndvi_value, temperature_c, rainfall_mm, sensor_status, received_at)
+"""
+
+ORPHAN_READINGS_SQL = _CLEAN + """
+SELECT parcel_id, count(*) AS rows, count(date) AS dated_rows FROM clean
+WHERE parcel_id IS NULL OR parcel_id NOT IN (SELECT parcel_id FROM known)
+GROUP BY parcel_id
+"""
+
+SILENT_PARCELS_SQL = _CLEAN + """
+SELECT DISTINCT parcel_id FROM meta
+WHERE parcel_id IS NOT NULL AND parcel_id NOT IN (SELECT parcel_id FROM clean WHERE parcel_id IS NOT NULL)
+"""
+
+UNPLACED_READINGS_SQL = _CLEAN + """
+SELECT parcel_id, date_raw, date, sensor_status_raw, received_at,
+  CASE WHEN date IS NULL THEN 'no_date' ELSE 'unknown_parcel' END AS reason
+FROM clean
+WHERE date IS NULL OR parcel_id IS NULL OR parcel_id NOT IN (SELECT parcel_id FROM known)
+"""
+
+RECONCILIATION_SQL = _CLEAN + f"""
+SELECT count(*) AS reading_rows,
+  (SELECT coalesce(sum(source_rows), 0)::BIGINT FROM ({PANEL_SQL})) AS placed_rows,
+  count(*) FILTER (WHERE date IS NULL) AS undated_rows,
+  count(*) FILTER (WHERE date IS NOT NULL AND (parcel_id IS NULL OR parcel_id NOT IN (SELECT parcel_id FROM known)))
+    AS orphan_dated_rows
+FROM clean
+"""
+
+SLASH_DATE_AMBIGUITY_SQL = _CLEAN + r"""
+SELECT parcel_id, count(*) AS slash_rows,
+  count(*) FILTER (WHERE a <> b AND a BETWEEN 1 AND 12 AND b BETWEEN 1 AND 12) AS ambiguous_rows,
+  count(*) FILTER (WHERE try_strptime(date_raw, '%d/%m/%Y') IS NULL AND try_strptime(date_raw, '%m/%d/%Y') IS NOT NULL)
+    AS day_first_invalid_rows,
+  count(*) FILTER (WHERE try_strptime(date_raw, '%d/%m/%Y') IS NOT NULL AND try_strptime(date_raw, '%m/%d/%Y') IS NULL)
+    AS month_first_invalid_rows
+FROM (SELECT *, CAST(split_part(date_raw, '/', 1) AS INT) AS a, CAST(split_part(date_raw, '/', 2) AS INT) AS b
+      FROM clean WHERE regexp_full_match(date_raw, '\d{1,2}/\d{1,2}/\d{4}'))
+GROUP BY parcel_id
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = _CLEAN + """
+SELECT CAST(CAST(received_at AS DATE) - date AS INTEGER) AS lateness_days, count(*) AS rows,
+  count(DISTINCT parcel_id) AS parcels
+FROM clean WHERE date IS NOT NULL GROUP BY 1
+"""
+
+DAILY_QUALITY_MONITOR_SQL = _CLEAN + """
+, per_key AS (
+  SELECT date, parcel_id, count(*) AS n, count(*) FILTER (WHERE is_bad_sensor) AS bad,
+    count(*) FILTER (WHERE ndvi_invalid) AS inv,
+    parcel_id IS NOT NULL AND parcel_id IN (SELECT parcel_id FROM known) AS is_known
+  FROM clean GROUP BY date, parcel_id)
+SELECT date, sum(n)::BIGINT AS rows, count(parcel_id) AS parcels, sum(bad)::BIGINT AS bad_sensor_rows,
+  sum(inv)::BIGINT AS invalid_ndvi_rows,
+  coalesce(sum(n) FILTER (WHERE NOT is_known), 0)::BIGINT AS orphan_rows,
+  coalesce(sum(n) FILTER (WHERE parcel_id IS NOT NULL AND date IS NOT NULL AND n > 1), 0)::BIGINT AS duplicate_key_rows
+FROM per_key GROUP BY date
+"""
+
+ARRIVAL_VOLUME_BY_DAY_SQL = _CLEAN + """
+SELECT CAST(received_at AS DATE) AS received_day, count(*) AS rows, count(*) FILTER (WHERE date IS NULL) AS undated_rows,
+  count(DISTINCT parcel_id) AS parcels, CAST(max(CAST(received_at AS DATE) - date) AS INTEGER) AS max_lateness_days
+FROM clean GROUP BY 1
+"""
+
+READINGS_PER_PARCEL_TOPK_SQL = _CLEAN + """
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, parcel_id) AS INTEGER) AS rank, parcel_id, rows,
+  rows / (SELECT count(*) FROM clean) AS share
+FROM (SELECT parcel_id, count(*) AS rows FROM clean WHERE parcel_id IS NOT NULL GROUP BY parcel_id)
+QUALIFY rank <= 20
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.text import blank_or_null
 from agrigrid.plans.parcels import (
+    CLEAN_METADATA_SQL,
     REGISTER_ATTRIBUTES,
     ParcelTables,
     clean_metadata,
@@ -21,6 +22,7 @@ from agrigrid.plans.parcels import (
     clean_register,
     daily_readings,
     panel_from,
+    panel_sql,
 )
 from agrigrid.plans.quality import require_unique_keys
 from agrigrid.sources.sinks import write_parquet
@@ -143,3 +145,65 @@ def run_panel_refresh_after_register_update(spark: SparkSession, tables_dir: str
     return panel_from(daily, apply_updates(register, updates))
 
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the register merge, its history and its effects.
+
+CLEAN_UPDATES_SQL = r"""
+SELECT trim(parcel_id, ' ') AS parcel_id, upper(trim(mill_id, ' ')) AS mill_id, lower(trim(crop_type, ' ')) AS crop_type,
+  CASE WHEN regexp_full_match(sowing_date, '\d{4}-\d{2}-\d{2}')
+       THEN CAST(try_strptime(sowing_date, '%Y-%m-%d') AS DATE) END AS sowing_date,
+  CASE WHEN isfinite(a) AND a > 0 THEN a END AS area_hectares,
+  NOT coalesce(isfinite(a) AND a > 0, false) AS area_invalid,
+  update_id, updated_at
+FROM (SELECT *, try_cast(area_hectares AS DOUBLE) AS a FROM parcel_updates)
+WHERE trim(parcel_id, ' ') IS NOT NULL AND trim(parcel_id, ' ') <> ''
+"""
+
+REGISTER_APPLY_UPDATES_SQL = f"""
+WITH meta AS ({CLEAN_METADATA_SQL}),
+latest AS (SELECT * FROM ({CLEAN_UPDATES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY parcel_id ORDER BY updated_at DESC, update_id DESC) = 1)
+SELECT coalesce(l.parcel_id, m.parcel_id) AS parcel_id,
+  CASE WHEN l.parcel_id IS NOT NULL THEN l.mill_id ELSE m.mill_id END AS mill_id,
+  CASE WHEN l.parcel_id IS NOT NULL THEN l.crop_type ELSE m.crop_type END AS crop_type,
+  CASE WHEN l.parcel_id IS NOT NULL THEN l.sowing_date ELSE m.sowing_date END AS sowing_date,
+  CASE WHEN l.parcel_id IS NOT NULL THEN l.area_hectares ELSE m.area_hectares END AS area_hectares,
+  CASE WHEN l.parcel_id IS NOT NULL THEN l.area_invalid ELSE m.area_invalid END AS area_invalid,
+  l.updated_at AS last_updated_at
+FROM meta m FULL JOIN latest l ON m.parcel_id = l.parcel_id
+"""
+
+REGISTER_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT parcel_id, mill_id, crop_type, sowing_date, area_hectares, CAST(NULL AS TIMESTAMPTZ) AS valid_from,
+    CAST(NULL AS BIGINT) AS update_id FROM ({CLEAN_METADATA_SQL})
+  UNION ALL
+  SELECT parcel_id, mill_id, crop_type, sowing_date, area_hectares, updated_at, update_id FROM ({CLEAN_UPDATES_SQL})),
+marked AS (
+  SELECT *, row_number() OVER w AS pos,
+    (mill_id IS DISTINCT FROM lag(mill_id) OVER w) OR (crop_type IS DISTINCT FROM lag(crop_type) OVER w)
+    OR (sowing_date IS DISTINCT FROM lag(sowing_date) OVER w)
+    OR (area_hectares IS DISTINCT FROM lag(area_hectares) OVER w) AS changed
+  FROM rows WINDOW w AS (PARTITION BY parcel_id ORDER BY valid_from NULLS FIRST, update_id NULLS FIRST)),
+kept AS (SELECT * FROM marked WHERE pos = 1 OR changed)
+SELECT parcel_id, mill_id, crop_type, sowing_date, area_hectares, valid_from,
+  lead(valid_from) OVER (PARTITION BY parcel_id ORDER BY valid_from NULLS FIRST, update_id NULLS FIRST) AS valid_to,
+  lead(valid_from) OVER (PARTITION BY parcel_id ORDER BY valid_from NULLS FIRST, update_id NULLS FIRST) IS NULL AS is_current
+FROM kept
+"""
+
+REGISTER_UPDATE_EFFECTS_SQL = f"""
+WITH m AS ({CLEAN_METADATA_SQL}), a AS ({REGISTER_APPLY_UPDATES_SQL}),
+j AS (SELECT a.*, m.parcel_id AS old_id, m.mill_id AS old_mill, m.crop_type AS old_crop,
+        m.sowing_date AS old_sowing, m.area_hectares AS old_area
+      FROM a LEFT JOIN m ON a.parcel_id = m.parcel_id)
+SELECT 'mill_id' AS field, count(*) FILTER (WHERE old_id IS NOT NULL AND mill_id IS DISTINCT FROM old_mill) AS parcels_changed FROM j
+UNION ALL SELECT 'crop_type', count(*) FILTER (WHERE old_id IS NOT NULL AND crop_type IS DISTINCT FROM old_crop) FROM j
+UNION ALL SELECT 'sowing_date', count(*) FILTER (WHERE old_id IS NOT NULL AND sowing_date IS DISTINCT FROM old_sowing) FROM j
+UNION ALL SELECT 'area_hectares', count(*) FILTER (WHERE old_id IS NOT NULL AND area_hectares IS DISTINCT FROM old_area) FROM j
+UNION ALL SELECT 'inserted', count(*) FILTER (WHERE old_id IS NULL) FROM j
+"""
+
+PANEL_REFRESH_SQL = panel_sql(register_sql=REGISTER_APPLY_UPDATES_SQL)
