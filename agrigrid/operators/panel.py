@@ -47,17 +47,22 @@ def densify(
     bounds: tuple[Column, Column] | None = None,
     partitions: int | None = None,
     matched_as: str = MATCH_FLAG,
+    days: Column | None = None,
 ) -> DataFrame:
     """Every ``dim`` row on every calendar day, left-joined to ``daily``.
 
     ``daily`` must be unique on (entity, day).  ``bounds`` defaults to the
     extent of ``daily`` (all rows, including entities absent from ``dim``).
+    ``days``, an array column, replaces the calendar with just those days
+    (used to rebuild a few days of a stored panel).
     ``fills`` gives the value of a daily column on gap days.  A boolean column
     ``matched_as`` tells which rows found a daily row.
     """
-    lo, hi = bounds if bounds is not None else calendar_bounds(daily, day)
+    if days is None:
+        lo, hi = bounds if bounds is not None else calendar_bounds(daily, day)
+        days = F.sequence(lo, hi)
     n = partitions or int(dim.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grid = dim.repartition(n, entity).select(*dim.columns, F.explode(F.sequence(lo, hi)).alias(day))
+    grid = dim.repartition(n, entity).select(*dim.columns, F.explode(days).alias(day))
     joined = grid.join(daily.withColumn(matched_as, F.lit(True)), [entity, day], "left")
     cols = []
     for c in joined.columns:

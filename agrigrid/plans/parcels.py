@@ -187,11 +187,12 @@ def daily_readings(clean: DataFrame) -> DataFrame:
 
 
 def panel_from(daily: DataFrame, register: DataFrame, bounds: tuple[Column, Column] | None = None,
-               partitions: int | None = None) -> DataFrame:
+               partitions: int | None = None, days: Column | None = None) -> DataFrame:
     """Complete panel: every register row on every calendar day.
 
     The calendar spans the earliest to the latest non-null reading date of
-    ``daily`` (unknown parcels included) unless ``bounds`` is given.
+    ``daily`` (unknown parcels included) unless ``bounds`` is given; ``days``
+    (an array column) restricts the panel to those days only.
     """
     dim = register.select("parcel_id", *REGISTER_ATTRIBUTES)
     false = F.lit(False)
@@ -200,8 +201,9 @@ def panel_from(daily: DataFrame, register: DataFrame, bounds: tuple[Column, Colu
         dim,
         entity="parcel_id",
         day="date",
-        bounds=bounds if bounds is not None else _daily_bounds(daily),
+        bounds=bounds if bounds is not None or days is not None else _daily_bounds(daily),
         partitions=partitions,
+        days=days,
         fills={
             "source_rows": F.lit(0).cast("long"),
             "sensor_status": F.lit(GAP_STATUS),

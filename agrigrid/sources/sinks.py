@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 SINGLE_FILE_MAX_ROWS = 5_000_000
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace ``path`` with ``df``; with ``partition_by`` only the partitions
-    present in ``df`` are replaced (dynamic partition overwrite)."""
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = True) -> None:
+    """Replace ``path`` with ``df``; with ``partition_by`` and ``dynamic`` only
+    the partitions present in ``df`` are replaced (dynamic partition
+    overwrite), otherwise the whole table is."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        mode = "dynamic" if dynamic else "static"
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", mode)
     writer.parquet(path)
 
 
