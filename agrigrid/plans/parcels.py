@@ -239,6 +239,27 @@ def build_panel(tables: ParcelTables) -> DataFrame:
 # ---------------------------------------------------------------- analysis
 
 
+def run_clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw reading, typed, normalised and flagged."""
+    return clean_readings(ParcelTables(spark, tables_dir).readings())
+
+
+def run_clean_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every register row, typed and normalised."""
+    return clean_metadata(ParcelTables(spark, tables_dir).metadata())
+
+
+def run_collapse_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One merged row per parcel and reading day."""
+    return daily_readings(clean_readings(ParcelTables(spark, tables_dir).readings()))
+
+
+def run_crop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean NDVI per crop before and from sowing, with contributing parcels
+    (the summary alone, nothing written)."""
+    return crop_summary(build_panel(ParcelTables(spark, tables_dir)))
+
+
 def trusted_days(panel: DataFrame) -> DataFrame:
     """Panel days with status ok and a valid NDVI, with their sowing offset and
     analysis window (before: -30..-1, after: 0..30, else null)."""

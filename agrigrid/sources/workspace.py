@@ -1,9 +1,10 @@
 """Where jobs keep the tables they write.
 
 Jobs write only below a shared root that the cluster names: the session
-setting ``agrigrid.output.dir`` if present, else a ``agrigrid`` folder inside
-``spark.checkpoint.dir``.  Both are shared, durable locations on a cluster,
-so written tables survive lost executors and cut long lineages.
+setting ``agrigrid.output.dir`` if present, else an ``agrigrid`` folder inside
+``spark.checkpoint.dir`` (or the context's checkpoint folder), else one inside
+``spark.sql.warehouse.dir``.  These are shared, durable locations on a
+cluster, so written tables survive lost executors and cut long lineages.
 """
 
 from __future__ import annotations
@@ -17,14 +18,13 @@ OUTPUT_DIR_KEY = "agrigrid.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when none is configured."""
+    """The cluster's shared folder for job tables: the checkpoint folder, or
+    the warehouse when no checkpoint folder is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or agrigrid.output.dir) on the session"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
