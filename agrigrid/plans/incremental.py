@@ -30,7 +30,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import utc_day
@@ -60,10 +60,11 @@ FLAGS = {
 ARRIVAL = "arrival_day"
 
 
-def daily_state(clean: DataFrame, extra_keys: Iterable[str] = ()) -> DataFrame:
-    """Partial daily state of clean readings.  Undated readings are left out:
-    they never reach the panel or its calendar."""
-    return partial_state(clean.filter(F.col("date").isNotNull()), (*extra_keys, *KEYS), MEANS, WORST, FLAGS)
+def daily_state(clean: DataFrame, extra_keys: Iterable[str] = (), keep_undated: bool = False) -> DataFrame:
+    """Partial daily state of clean readings.  Undated readings are left out
+    unless ``keep_undated``: they never reach the panel or its calendar."""
+    rows = clean if keep_undated else clean.filter(F.col("date").isNotNull())
+    return partial_state(rows, (*extra_keys, *KEYS), MEANS, WORST, FLAGS)
 
 
 def daily_from_state(state: DataFrame) -> DataFrame:
@@ -80,17 +81,21 @@ def _days_between(lo: date, hi: date) -> list[date]:
     return [lo + timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
-def _state_columns(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c != ARRIVAL]
+def in_days(days: list[date | None]) -> Column:
+    """``date`` is one of ``days`` (a None entry matches undated rows)."""
+    known = [d for d in days if d is not None]
+    test = F.col("date").isin(*[F.lit(d) for d in known]) if known else F.lit(False)
+    return test | F.col("date").isNull() if None in days else test
 
 
 class PanelStore:
     """The stored register, partial states and panel of one incremental pipeline."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1):
+    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1, batch_col: str = ARRIVAL):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files_per_day = files_per_day
+        self.batch_col = batch_col
         self.register_path = f"{self.root}/register"
         self.base_path = f"{self.root}/state/base"
         self.arrivals_path = f"{self.root}/state/arrivals"
@@ -118,13 +123,20 @@ class PanelStore:
         from every batch that arrived on or before ``arrival_day``."""
         base = self._table(self.base_path)
         if days is not None:
-            base = base.filter(F.col("date").isin(*[F.lit(d) for d in days]))
+            base = base.filter(in_days(days))
         if arrival_day is None:
             return base
-        arrivals = self._table(self.arrivals_path).filter(F.col(ARRIVAL) <= F.lit(arrival_day))
+        arrivals = self._table(self.arrivals_path).filter(F.col(self.batch_col) <= F.lit(arrival_day))
         if days is not None:
-            arrivals = arrivals.filter(F.col("date").isin(*[F.lit(d) for d in days]))
-        return base.unionByName(arrivals.select(*_state_columns(arrivals)))
+            arrivals = arrivals.filter(in_days(days))
+        return base.unionByName(arrivals.drop(self.batch_col))
+
+    def bounds_before(self, batch) -> tuple[date | None, date | None]:
+        """Calendar bounds from the base and the batches before ``batch``."""
+        earlier = self._table(self.arrivals_path).filter(F.col(self.batch_col) < F.lit(batch)).select("date")
+        both = self._table(self.base_path).select("date").unionByName(earlier)
+        lo, hi = both.agg(F.min("date"), F.max("date")).first()
+        return lo, hi
 
     def _write_panel(self, rows: DataFrame, dynamic: bool) -> None:
         """Write panel rows as ``files_per_day`` sorted files per date
@@ -158,7 +170,7 @@ def initial_build(store: PanelStore, clean: DataFrame, register: DataFrame) -> t
     base = daily_state(clean)
     write_parquet(base.repartitionByRange("date", "parcel_id").sortWithinPartitions("date"), store.base_path)
     store._written(store.base_path)
-    stage_arrivals(store, clean.limit(0).withColumn(ARRIVAL, F.lit(None).cast("date")), replace_all=True)
+    stage_arrivals(store, clean.limit(0).withColumn(store.batch_col, F.lit(None).cast("date")), replace_all=True)
     lo, hi = store._table(store.base_path).agg(F.min("date"), F.max("date")).first()
     store.write_whole_panel((lo, hi))
     return lo, hi
@@ -170,16 +182,17 @@ def stage_arrivals(store: PanelStore, clean_with_arrival: DataFrame,
     day, the reading days it touches.  Only the batches present are replaced,
     unless ``replace_all``.  The returned map has at most one entry per
     (arrival day, calendar day), however many readings there are."""
-    state = daily_state(clean_with_arrival, extra_keys=(ARRIVAL,))
-    laid_out = state.repartitionByRange(ARRIVAL, "date", "parcel_id").sortWithinPartitions(ARRIVAL, "date")
-    write_parquet(laid_out, store.arrivals_path, partition_by=(ARRIVAL,), dynamic=not replace_all)
+    key = store.batch_col
+    state = daily_state(clean_with_arrival, extra_keys=(key,))
+    laid_out = state.repartitionByRange(key, "date", "parcel_id").sortWithinPartitions(key, "date")
+    write_parquet(laid_out, store.arrivals_path, partition_by=(key,), dynamic=not replace_all)
     store._written(store.arrivals_path)
     staged = store.spark.read.schema(state.schema).parquet(store.arrivals_path)
-    batches = clean_with_arrival.select(ARRIVAL).distinct()
-    pairs = staged.join(batches, ARRIVAL, "left_semi").select(ARRIVAL, "date").distinct()
-    touched: dict[date, list[date]] = {}
-    for arrival, day in pairs.collect():
-        touched.setdefault(arrival, []).append(day)
+    batches = clean_with_arrival.select(key).distinct()
+    pairs = staged.join(batches, key, "left_semi").select(key, "date").distinct()
+    touched: dict = {}
+    for batch, day in pairs.collect():
+        touched.setdefault(batch, []).append(day)
     return {a: sorted(ds) for a, ds in sorted(touched.items())}
 
 
