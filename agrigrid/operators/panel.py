@@ -4,7 +4,7 @@
 dimension on every day of a calendar, with the daily rows attached where they
 exist and gap rows elsewhere.  Nothing is imputed.
 
-The calendar is two scalar subqueries (earliest and latest day), not a
+The calendar is one scalar subquery (earliest and latest day), not a
 collected list: each dimension row generates its own days with
 ``explode(sequence(lo, hi))``, so the grid is produced in parallel by the
 tasks that hold the dimension and there is no cross join.  The dimension is
@@ -21,13 +21,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrigrid.operators.scalars import scalar_fields
+
 MATCH_FLAG = "__matched"
 
 
 def calendar_bounds(df: DataFrame, day: str) -> tuple[Column, Column]:
     """Earliest and latest non-null ``day`` of ``df`` as lazy scalar columns."""
-    bounds = df.select(F.col(day))
-    return bounds.agg(F.min(day)).scalar(), bounds.agg(F.max(day)).scalar()
+    extent = scalar_fields(df.agg(F.min(day).alias("lo"), F.max(day).alias("hi")))
+    return extent["lo"], extent["hi"]
 
 
 def calendar(spark_df: DataFrame, day: str, bounds: tuple[Column, Column] | None = None) -> DataFrame:

@@ -29,7 +29,8 @@ from agrigrid.functions.status import Severity, Vocabulary
 from agrigrid.functions.text import blank_or_null, fold_lower, fold_upper, strip_spaces
 from agrigrid.operators.anchors import SOWING_WINDOWS, compare_windows, window_label
 from agrigrid.operators.collapse import collapse
-from agrigrid.operators.panel import densify
+from agrigrid.operators.panel import calendar_bounds, densify
+from agrigrid.operators.scalars import scalar_fields
 from agrigrid.sources.tables import bind_columns, read_table, table_path
 
 READINGS = "parcel_readings"
@@ -226,8 +227,7 @@ def panel_from(daily: DataFrame, register: DataFrame, bounds: tuple[Column, Colu
 
 
 def _daily_bounds(daily: DataFrame) -> tuple[Column, Column]:
-    days = daily.select("date")
-    return days.agg(F.min("date")).scalar(), days.agg(F.max("date")).scalar()
+    return calendar_bounds(daily, "date")
 
 
 def build_panel(tables: ParcelTables) -> DataFrame:
@@ -310,14 +310,13 @@ def audit_counts(clean: DataFrame, register: DataFrame, panel: DataFrame) -> Dat
     The register and panel counts are scalar subqueries attached to the
     reading aggregate, so the three global aggregates run without a join.
     """
-    register_rows = register.agg(F.count(F.lit(1))).scalar()
-    panel_rows = panel.agg(F.count(F.lit(1))).scalar()
-    panel_gaps = panel.agg(F.count_if(F.col("missing_reading"))).scalar()
+    register_rows = scalar_fields(register.agg(F.count(F.lit(1)).alias("rows")))["rows"]
+    pan = scalar_fields(panel.agg(F.count(F.lit(1)).alias("rows"), F.count_if("missing_reading").alias("gaps")))
     return reading_audit(clean).select(
         "*",
         register_rows.alias("metadata_rows"),
-        panel_rows.alias("output_rows"),
-        panel_gaps.alias("missing_reading_rows"),
+        pan["rows"].alias("output_rows"),
+        pan["gaps"].alias("missing_reading_rows"),
     )
 
 

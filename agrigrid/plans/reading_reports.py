@@ -104,14 +104,24 @@ def reading_reconciliation(clean: DataFrame, register: DataFrame, panel: DataFra
 
 
 def slash_parts(raw_date: str = "date_raw") -> dict[str, F.Column]:
-    """Day-first and month-first validity of slash-shaped date text a/b/y."""
-    parts = F.split(F.col(raw_date), "/")
-    a = F.get(parts, 0).try_cast("int")
-    b = F.get(parts, 1).try_cast("int")
+    """Day-first and month-first validity of slash-shaped date text a/b/y.
+
+    Every test is false for text of any other shape.  The shape match guards
+    the tests in a ``CASE WHEN`` rather than an ``AND``: Spark hoists
+    repeated subexpressions of an ``AND`` and evaluates them on every row,
+    but evaluates a ``CASE`` branch only for the rows that reach it.
+    """
+    text = F.col(raw_date)
+    a = F.substring_index(text, "/", 1).try_cast("int")
+    b = F.substring_index(F.substring_index(text, "/", 2), "/", -1).try_cast("int")
+
+    def on_slash_dates(test: F.Column) -> F.Column:
+        return F.when(SLASH_DAY_FIRST.matches(text), F.coalesce(test, F.lit(False))).otherwise(F.lit(False))
+
     return {
-        "ambiguous": F.coalesce((a != b) & a.between(1, 12) & b.between(1, 12), F.lit(False)),
-        "day_first": F.try_to_date(F.col(raw_date), "d/M/yyyy").isNotNull(),
-        "month_first": F.try_to_date(F.col(raw_date), "M/d/yyyy").isNotNull(),
+        "ambiguous": on_slash_dates((a != b) & a.between(1, 12) & b.between(1, 12)),
+        "day_first": on_slash_dates(F.try_to_date(text, "d/M/yyyy").isNotNull()),
+        "month_first": on_slash_dates(F.try_to_date(text, "M/d/yyyy").isNotNull()),
     }
 
 
