@@ -44,7 +44,7 @@ from agrigrid.plans.parcels import (
     clean_readings,
     panel_from,
 )
-from agrigrid.plans.quality import require_unique_keys
+from agrigrid.plans.parcels import require_unique_keys
 from agrigrid.sources.sinks import write_parquet
 from agrigrid.sources.workspace import job_dir
 

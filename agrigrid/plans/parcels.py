@@ -156,6 +156,28 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
     return clean_register(raw, extra=("notes",))
 
 
+# ---------------------------------------------------------------- register keys
+
+
+class RegisterKeyError(ValueError):
+    """The register has null, empty or repeated parcel keys."""
+
+
+def register_key_check(raw_register: DataFrame) -> DataFrame:
+    """Trimmed register keys that are null, empty or held by several rows."""
+    keys = raw_register.select(strip_spaces("parcel_id").alias("parcel_id"))
+    counts = keys.groupBy("parcel_id").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.filter(blank_or_null("parcel_id") | (F.col("rows") > 1))
+
+
+def require_unique_keys(raw_register: DataFrame) -> None:
+    """Raise ``RegisterKeyError`` when the register's keys are unusable."""
+    bad = register_key_check(raw_register)
+    if not bad.isEmpty():
+        sample = [tuple(r) for r in bad.limit(5).collect()]
+        raise RegisterKeyError(f"register keys are null, empty or repeated, e.g. {sample}")
+
+
 # ---------------------------------------------------------------- daily rows
 
 
@@ -231,9 +253,15 @@ def _daily_bounds(daily: DataFrame) -> tuple[Column, Column]:
 
 
 def build_panel(tables: ParcelTables) -> DataFrame:
-    """The panel of the batch job, built lazily from the raw tables."""
+    """The panel of the batch job, built lazily from the raw tables.
+
+    Like the job, it refuses a register whose keys are null, empty or
+    repeated (``RegisterKeyError``): such a register has no panel.
+    """
+    raw_register = tables.metadata()
+    require_unique_keys(raw_register)
     daily = daily_readings(clean_readings(tables.readings()))
-    return panel_from(daily, clean_metadata(tables.metadata()))
+    return panel_from(daily, clean_metadata(raw_register))
 
 
 # ---------------------------------------------------------------- analysis

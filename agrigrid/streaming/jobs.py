@@ -48,7 +48,7 @@ from agrigrid.plans.parcels import (
     clean_metadata,
     clean_readings,
 )
-from agrigrid.plans.quality import require_unique_keys
+from agrigrid.plans.parcels import require_unique_keys
 from agrigrid.plans.register import APPLIED_COLUMNS, clean_updates
 from agrigrid.sources.sinks import write_parquet
 from agrigrid.sources.tables import bind_columns, table_path
