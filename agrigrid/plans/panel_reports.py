@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from agrigrid.functions.dates import month_start, week_start
+from agrigrid.functions.dates import day_offset, month_start, week_start
+from agrigrid.operators.anchors import SOWING_WINDOWS, window_label
 from agrigrid.operators.ranking import top_k
 from agrigrid.operators.runs import day_runs
 from agrigrid.plans.parcels import (
@@ -121,6 +122,36 @@ def ndvi_trend_after_sowing(panel: DataFrame) -> DataFrame:
     return fit.filter(F.col("_lo") < F.col("_hi")).select("parcel_id", "slope", "intercept", "points")
 
 
+# Daily temperature (degrees C) at or above which a trusted day counts as a heat-stress day.
+HEAT_THRESHOLD_C = 35.0
+
+
+def heat_stress_days(panel: DataFrame, threshold_c: float = HEAT_THRESHOLD_C) -> DataFrame:
+    """Per parcel and sowing window: days with status ok and a valid
+    temperature, how many of them reached ``threshold_c``, their share and the
+    hottest such reading.  Days outside both windows are left out."""
+    offset = day_offset(F.col("date"), F.col("sowing_date"))
+    days = (
+        panel.filter((F.col("sensor_status") == F.lit("ok")) & F.col("temperature_c").isNotNull())
+        .select("parcel_id", "crop_type", "mill_id", "temperature_c",
+                window_label(offset, SOWING_WINDOWS).alias("window"))
+        .filter(F.col("window").isNotNull())
+    )
+    hot = F.col("temperature_c") >= F.lit(threshold_c)
+    per_window = days.groupBy("parcel_id", "window").agg(
+        F.min("crop_type").alias("crop_type"),
+        F.min("mill_id").alias("mill_id"),
+        F.count(F.lit(1)).alias("temperature_days"),
+        F.count_if(hot).alias("heat_days"),
+        F.max("temperature_c").alias("max_temperature_c"),
+    )
+    return per_window.select(
+        "parcel_id", "crop_type", "mill_id", "window", "temperature_days", "heat_days",
+        (F.col("heat_days") / F.col("temperature_days")).alias("heat_share"),
+        "max_temperature_c",
+    )
+
+
 # ---------------------------------------------------------------- seasonal curves
 
 
@@ -353,6 +384,10 @@ def run_ndvi_trend_after_sowing(spark: SparkSession, tables_dir: str) -> DataFra
     return ndvi_trend_after_sowing(_panel(spark, tables_dir))
 
 
+def run_heat_stress_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return heat_stress_days(_panel(spark, tables_dir))
+
+
 def run_weekly_crop_ndvi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_crop_ndvi(_panel(spark, tables_dir))
 
@@ -475,6 +510,22 @@ FROM trusted WHERE days_from_sowing BETWEEN 0 AND 30
 GROUP BY parcel_id HAVING min(days_from_sowing) < max(days_from_sowing)
 """
 
+HEAT_STRESS_DAYS_SQL = f"""
+WITH panel AS ({PANEL_SQL}),
+days AS (
+  SELECT parcel_id, crop_type, mill_id, temperature_c,
+    CASE WHEN date - sowing_date BETWEEN -30 AND -1 THEN 'before'
+         WHEN date - sowing_date BETWEEN 0 AND 30 THEN 'after' END AS "window"
+  FROM panel WHERE sensor_status = 'ok' AND temperature_c IS NOT NULL
+)
+SELECT parcel_id, min(crop_type) AS crop_type, min(mill_id) AS mill_id, "window",
+  count(*) AS temperature_days,
+  count(*) FILTER (WHERE temperature_c >= {HEAT_THRESHOLD_C}) AS heat_days,
+  count(*) FILTER (WHERE temperature_c >= {HEAT_THRESHOLD_C}) / count(*) AS heat_share,
+  max(temperature_c) AS max_temperature_c
+FROM days WHERE "window" IS NOT NULL GROUP BY parcel_id, "window"
+"""
+
 WEEKLY_CROP_NDVI_SQL = _PANEL + """
 SELECT crop_type, CAST(date_trunc('week', date) AS DATE) AS week_start, avg(ndvi_value) AS mean_ndvi,
   count(*) AS trusted_days, count(DISTINCT parcel_id) AS parcels
