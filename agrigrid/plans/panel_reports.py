@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import day_offset, month_start, week_start
-from agrigrid.operators.anchors import SOWING_WINDOWS, window_label
+from agrigrid.operators.anchors import SOWING_WINDOWS, compare_windows, window_label
 from agrigrid.operators.ranking import top_k
 from agrigrid.operators.runs import day_runs
 from agrigrid.plans.parcels import (
@@ -122,6 +122,25 @@ def ndvi_trend_after_sowing(panel: DataFrame) -> DataFrame:
     return fit.filter(F.col("_lo") < F.col("_hi")).select("parcel_id", "slope", "intercept", "points")
 
 
+def crop_summary_by_sowing_cohort(panel: DataFrame) -> DataFrame:
+    """Before/after sowing mean NDVI and contributing parcels per crop and
+    sowing week (the Monday on or before the sowing date), so early and late
+    plantings of a crop are compared on the same windows."""
+    offset = day_offset(F.col("date"), F.col("sowing_date"))
+    days = panel.filter(_trusted(panel)).select(
+        "parcel_id", "crop_type", "ndvi_value",
+        week_start(F.col("sowing_date")).alias("sowing_week"),
+        window_label(offset, SOWING_WINDOWS).alias("window"),
+    )
+    summary = compare_windows(days, by=("crop_type", "sowing_week"), entity="parcel_id", value="ndvi_value")
+    return summary.select(
+        "crop_type", "sowing_week",
+        F.col("mean_ndvi_value_before").alias("mean_ndvi_before"),
+        F.col("mean_ndvi_value_after").alias("mean_ndvi_after"),
+        "n_parcels",
+    )
+
+
 # Daily temperature (degrees C) at or above which a trusted day counts as a heat-stress day.
 HEAT_THRESHOLD_C = 35.0
 
@@ -384,6 +403,9 @@ def run_ndvi_trend_after_sowing(spark: SparkSession, tables_dir: str) -> DataFra
     return ndvi_trend_after_sowing(_panel(spark, tables_dir))
 
 
+def run_crop_summary_by_sowing_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crop_summary_by_sowing_cohort(_panel(spark, tables_dir))
+
 def run_heat_stress_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return heat_stress_days(_panel(spark, tables_dir))
 
@@ -510,6 +532,16 @@ FROM trusted WHERE days_from_sowing BETWEEN 0 AND 30
 GROUP BY parcel_id HAVING min(days_from_sowing) < max(days_from_sowing)
 """
 
+SOWING_COHORT_SUMMARY_SQL = f"""
+WITH panel AS ({PANEL_SQL})
+SELECT crop_type, CAST(date_trunc('week', sowing_date) AS DATE) AS sowing_week,
+  avg(ndvi_value) FILTER (WHERE date - sowing_date BETWEEN -30 AND -1) AS mean_ndvi_before,
+  avg(ndvi_value) FILTER (WHERE date - sowing_date BETWEEN 0 AND 30) AS mean_ndvi_after,
+  CAST(count(DISTINCT parcel_id) FILTER (WHERE date - sowing_date BETWEEN -30 AND 30) AS INTEGER) AS n_parcels
+FROM panel WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL
+GROUP BY crop_type, sowing_week
+"""
+
 HEAT_STRESS_DAYS_SQL = f"""
 WITH panel AS ({PANEL_SQL}),
 days AS (

@@ -45,3 +45,26 @@ def test_heat_stress_threshold_is_a_parameter(spark):
     panel = spark.createDataFrame(rows, PANEL_SCHEMA)
     (row,) = heat_stress_days(panel, threshold_c=30.0).collect()
     assert (row.heat_days, row.heat_share) == (1, 1.0)
+
+
+COHORT_SCHEMA = "parcel_id string, date date, sowing_date date, crop_type string, ndvi_value double, sensor_status string"
+
+
+def test_sowing_cohorts_split_a_crop_by_sowing_week(spark):
+    from agrigrid.plans.panel_reports import crop_summary_by_sowing_cohort
+
+    sunday, monday = _day("2024-03-10"), _day("2024-03-11")
+    rows = [
+        ("p1", _day("2024-03-09"), sunday, "maize", 0.2, "ok"),     # before
+        ("p1", _day("2024-03-10"), sunday, "maize", 0.4, "ok"),     # after
+        ("p2", _day("2024-03-10"), monday, "maize", 0.3, "ok"),     # before
+        ("p2", _day("2024-03-12"), monday, "maize", 0.5, "ok"),     # after
+        ("p2", _day("2024-03-13"), monday, "maize", 0.9, "error"),  # failed sensor
+        ("p2", _day("2024-03-14"), monday, "maize", None, "ok"),    # no valid NDVI
+    ]
+    panel = spark.createDataFrame(rows, COHORT_SCHEMA)
+    got = sorted(tuple(r) for r in crop_summary_by_sowing_cohort(panel).collect())
+    assert got == [
+        ("maize", _day("2024-03-04"), 0.2, 0.4, 1),
+        ("maize", _day("2024-03-11"), 0.3, 0.5, 1),
+    ]
