@@ -82,7 +82,7 @@ def text_statistics(texts: list[str]) -> np.ndarray:
     n_words = np.array([len(w) for w in words])
     distinct = np.array([len(set(w)) for w in words])
     after = np.array([len(set(zip(w, w[1:], strict=False))) for w in words])
-    share = lambda part, whole, usual: np.sqrt((part + 60 * usual) / (whole + 60))
+    share = lambda part, whole, usual: np.sqrt((part + 60 * usual) / (whole + 60))
     return np.column_stack([
         np.log1p(solid),
         np.log((solid + 25) / (n_words + 5)),

@@ -150,7 +150,7 @@ def _blocks(budget: int) -> list[tuple[int, int]]:
 
 def close_links(prints: DataFrame, budget: int = 4) -> DataFrame:
     """Links (u, v) that connect all distinct ``fp`` which differ in ``budget`` bits or fewer, directly or through others."""
-    cut = lambda at, width: F.shiftrightunsigned("fp", at).bitwiseAND(F.lit((1 << width) - 1))
+    cut = lambda at, width: F.shiftrightunsigned("fp", at).bitwiseAND(F.lit((1 << width) - 1))
     keys = [
         F.lit(number << 48) + cut(*one) * (1 << 24) + cut(*two)
         for number, (one, two) in enumerate(combinations(_blocks(budget), 2))
