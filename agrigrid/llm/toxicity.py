@@ -21,28 +21,39 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from agrigrid.llm import shared
 
-#: The words that the models see: those that labelled toxic documents use most distinctly.
-TERMS = 200
+#: How many words and word beginnings the models see, and how long the beginnings are.
+TERMS = 300
+STEMS = (4, 5, 6, 7)
+#: The chain is fitted on about this many labelled documents at most.
+TRAINING_ROWS = 20_000
 FOLDS = 3
-#: This many distinct toxic words make a toxic document a severe case.
-SEVERE_TERMS = 3
+#: This many toxic words and beginnings of words make a toxic document a severe case.
+SEVERE_TERMS = 10
 CATEGORIES = ("toxic", "severe")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 def typical_terms(labelled: DataFrame, count: int = TERMS) -> list[str]:
-    """Words that stand out in toxic documents, by the z-score of their smoothed log-odds over all rows of ``labelled`` (text, toxic)."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    """Words and word beginnings that are more frequent in toxic documents than in others, the clearest ones first.
+
+    Beginnings catch the many endings of one stem. ``labelled`` has text and toxic.
+    """
     size = labelled.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
     if not size.bad or not size.good:
         return []
-    seen = labelled.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    stems = F.flatten(F.transform(words, lambda word: F.array(word, *(F.left(word, F.lit(n)) for n in STEMS))))
+    seen = (
+        labelled.select("toxic", F.explode(F.array_distinct(stems)).alias("term"))
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .where("bad >= 3")
     )
-    odds = lambda n, total: F.log((F.col(n) + 0.5) / (total - F.col(n) + 0.5))
-    score = (odds("bad", size.bad) - odds("good", size.good)) / F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
-    top = seen.where("bad >= 2").select("word", score.alias("score")).where("score > 1").orderBy(F.desc("score"), "word")
-    return [row.word for row in top.limit(count).collect()]
+    # How many standard errors lie between the two shares of documents with the term.
+    both = (F.col("bad") + F.col("good")) / (size.bad + size.good)
+    score = (F.col("bad") / size.bad - F.col("good") / size.good) / F.sqrt(both * (1 - both) + 1e-9)
+    top = seen.select("term", score.alias("score")).where("score > 0").orderBy(F.desc("score"), "term").limit(count)
+    return [row.term for row in top.collect()]
 
 
 def term_flags(terms: Sequence[str]) -> Column:
@@ -55,8 +66,9 @@ def term_flags(terms: Sequence[str]) -> Column:
             rows = []
             for text in texts:
                 row = [0.0] * len(place)
-                for word in place.keys() & set(_WORD.findall((text or "").lower())):
-                    row[place[word]] = 1.0
+                words = set(_WORD.findall((text or "").lower()))
+                for term in place.keys() & words.union(*({word[:n] for word in words} for n in STEMS)):
+                    row[place[term]] = 1.0
                 rows.append(row)
             yield pd.Series(rows, dtype=object)
 
@@ -72,12 +84,16 @@ def _predicted(rows: DataFrame, model: LogisticRegressionModel | None, name: str
 
 
 def _fit(rows: DataFrame, inputs: list[str], category: str) -> LogisticRegressionModel | None:
-    """A model for one category; None if its label never varies."""
-    known = rows.where(F.col(f"is_{category}").isNotNull())
-    if known.select(f"is_{category}").distinct().count() < 2:
+    """A model for one category; None if its label never varies. The rarer label counts more, by the square root of the imbalance."""
+    label = F.col(f"is_{category}")
+    size, found = rows.agg(F.count(label), F.sum(label)).first()
+    if not found or found == size:
         return None
-    learner = LogisticRegression(featuresCol="features", labelCol=f"is_{category}", regParam=0.002, maxIter=25, standardization=False)
-    model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(known))
+    weighted = rows.withColumn("weight", F.when(label == 1, ((size - found) / found) ** 0.5).otherwise(1.0))
+    learner = LogisticRegression(
+        featuresCol="features", labelCol=f"is_{category}", weightCol="weight", regParam=0.001, maxIter=30, standardization=False
+    )
+    model = learner.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(weighted))
     model.inputs = inputs
     return model
 
@@ -109,7 +125,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     their rows.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id")
+    part = TRAINING_ROWS / max(known.count(), TRAINING_ROWS)
+    chosen = known.where(shared.fold(F.col("doc_id"), 1 << 20) < part * (1 << 20))
+    # Copies of a text count once, so that a frequent one does not lend its own words to a category.
+    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["text"])
     terms = typical_terms(labelled)
     if not terms:
         return docs.select("doc_id", *(F.lit(0.0).alias(f"{c}_score") for c in CATEGORIES), *(F.lit(False).alias(c) for c in CATEGORIES))
