@@ -15,6 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INF = float("inf")
+#: Text that a cast would read as a number though it is a program literal: a type suffix (5d, 1.5F) or hexadecimal.
+_LITERAL = r"(?i)^\s*[+-]?(0x|[0-9.]+(e[+-]?[0-9]+)?[df]\s*$)"
 
 
 def to_number(col: Column) -> Column:
@@ -22,7 +24,7 @@ def to_number(col: Column) -> Column:
 
     ``NaN`` and infinities are kept as such; range rules reject them.
     """
-    return col.try_cast("double")
+    return F.when(~col.rlike(_LITERAL), col.try_cast("double"))
 
 
 def is_finite(col: Column) -> Column:

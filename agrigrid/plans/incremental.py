@@ -221,28 +221,3 @@ def apply_arrival(store: PanelStore, arrival_day: date, touched: list[date],
     new = (min(touched + ([lo] if lo else [])), max(touched + ([hi] if hi else [])))
     store.write_panel_days(days_to_rewrite(touched, bounds, new), arrival_day)
     return new
-
-
-def incremental_panel_upsert(spark: SparkSession, raw_readings: DataFrame, raw_register: DataFrame,
-                             store_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Build the panel from readings received before ``cutoff``, then apply
-    the later readings one UTC arrival day at a time, in arrival order.
-
-    Fails before writing when a register key is null, empty or repeated.
-    Returns the stored panel after the last arrival day.
-    """
-    require_unique_keys(raw_register)
-    store = PanelStore(spark, store_dir)
-    clean = clean_readings(raw_readings)
-    bounds = initial_build(store, clean.filter(F.col("received_at") < F.lit(cutoff)), clean_metadata(raw_register))
-    late = clean.filter(F.col("received_at") >= F.lit(cutoff)).withColumn(ARRIVAL, utc_day(F.col("received_at")))
-    for arrival_day, touched in stage_arrivals(store, late).items():
-        bounds = apply_arrival(store, arrival_day, touched, bounds)
-    return store.panel()
-
-
-def run_incremental_panel_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incremental panel over the raw tables in ``tables_dir``."""
-    tables = ParcelTables(spark, tables_dir)
-    store_dir = f"{job_dir(spark, 'incremental_panel', tables_dir)}/store"
-    return incremental_panel_upsert(spark, tables.readings(), tables.metadata(), store_dir)

@@ -21,6 +21,7 @@ from agrigrid.plans.parcels import (
     PANEL_SQL,
     TRUSTED_DAYS_SQL,
     ParcelTables,
+    build_observed_days,
     build_panel,
     clean_metadata,
     trusted_days,
@@ -375,47 +376,51 @@ def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_panel(ParcelTables(spark, tables_dir))
 
 
+def _observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_observed_days(ParcelTables(spark, tables_dir))
+
+
 def run_trusted_window_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trusted_days(_panel(spark, tables_dir))
+    return trusted_days(_observed(spark, tables_dir))
 
 
 def run_before_after_by_parcel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return before_after_by_parcel(_panel(spark, tables_dir))
+    return before_after_by_parcel(_observed(spark, tables_dir))
 
 
 def run_before_after_by_mill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return before_after_by_mill(_panel(spark, tables_dir))
+    return before_after_by_mill(_observed(spark, tables_dir))
 
 
 def run_area_weighted_before_after(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return area_weighted_before_after(_panel(spark, tables_dir))
+    return area_weighted_before_after(_observed(spark, tables_dir))
 
 
 def run_top_uplift_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return top_uplift_parcels(_panel(spark, tables_dir))
+    return top_uplift_parcels(_observed(spark, tables_dir))
 
 
 def run_ndvi_peak_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ndvi_peak_day(_panel(spark, tables_dir))
+    return ndvi_peak_day(_observed(spark, tables_dir))
 
 
 def run_ndvi_trend_after_sowing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ndvi_trend_after_sowing(_panel(spark, tables_dir))
+    return ndvi_trend_after_sowing(_observed(spark, tables_dir))
 
 
 def run_crop_summary_by_sowing_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crop_summary_by_sowing_cohort(_panel(spark, tables_dir))
+    return crop_summary_by_sowing_cohort(_observed(spark, tables_dir))
 
 def run_heat_stress_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return heat_stress_days(_panel(spark, tables_dir))
+    return heat_stress_days(_observed(spark, tables_dir))
 
 
 def run_weekly_crop_ndvi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekly_crop_ndvi(_panel(spark, tables_dir))
+    return weekly_crop_ndvi(_observed(spark, tables_dir))
 
 
 def run_crop_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return crop_month_pivot(_panel(spark, tables_dir))
+    return crop_month_pivot(_observed(spark, tables_dir))
 
 
 def run_monthly_mill_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -451,7 +456,7 @@ def run_gap_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_sensor_downtime_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sensor_downtime_runs(_panel(spark, tables_dir))
+    return sensor_downtime_runs(_observed(spark, tables_dir))
 
 
 def run_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,11 +468,11 @@ def run_panel_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ndvi_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ndvi_anomaly_scores(_panel(spark, tables_dir))
+    return ndvi_anomaly_scores(_observed(spark, tables_dir))
 
 
 def run_approx_ndvi_quantiles_by_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx_ndvi_quantiles_by_crop(_panel(spark, tables_dir))
+    return approx_ndvi_quantiles_by_crop(_observed(spark, tables_dir))
 
 
 

@@ -252,6 +252,27 @@ def _daily_bounds(daily: DataFrame) -> tuple[Column, Column]:
     return calendar_bounds(daily, "date")
 
 
+def observed_days(daily: DataFrame, register: DataFrame) -> DataFrame:
+    """The panel's rows that have a reading, without building the grid of all days.
+
+    Analyses of trusted or faulty days need no others: a gap is neither.
+    """
+    known = daily.filter(F.col("parcel_id").isNotNull() & F.col("date").isNotNull())
+    return known.join(register.select("parcel_id", *REGISTER_ATTRIBUTES), "parcel_id").select(
+        *(
+            F.lit(False).alias(c) if c == "missing_reading" else F.col(c).cast("int").alias(c) if c == "source_rows" else F.col(c)
+            for c in PANEL_COLUMNS
+        )
+    )
+
+
+def build_observed_days(tables: ParcelTables) -> DataFrame:
+    """``observed_days`` of the raw tables; refuses the same registers as ``build_panel``."""
+    raw_register = tables.metadata()
+    require_unique_keys(raw_register)
+    return observed_days(daily_readings(clean_readings(tables.readings())), clean_metadata(raw_register))
+
+
 def build_panel(tables: ParcelTables) -> DataFrame:
     """The panel of the batch job, built lazily from the raw tables.
 
@@ -260,8 +281,9 @@ def build_panel(tables: ParcelTables) -> DataFrame:
     """
     raw_register = tables.metadata()
     require_unique_keys(raw_register)
-    daily = daily_readings(clean_readings(tables.readings()))
-    return panel_from(daily, clean_metadata(raw_register))
+    clean = clean_readings(tables.readings())
+    # The readings have the same first and last day as their daily rows, and need no grouping to tell.
+    return panel_from(daily_readings(clean), clean_metadata(raw_register), bounds=_daily_bounds(clean))
 
 
 # ---------------------------------------------------------------- analysis
@@ -285,7 +307,7 @@ def run_collapse_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_crop_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean NDVI per crop before and from sowing, with contributing parcels
     (the summary alone, nothing written)."""
-    return crop_summary(build_panel(ParcelTables(spark, tables_dir)))
+    return crop_summary(build_observed_days(ParcelTables(spark, tables_dir)))
 
 
 def trusted_days(panel: DataFrame) -> DataFrame:
@@ -348,10 +370,6 @@ def audit_counts(clean: DataFrame, register: DataFrame, panel: DataFrame) -> Dat
     )
 
 
-def blank_key(col: str = "parcel_id") -> Column:
-    return blank_or_null(col)
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating the same results directly over the raw tables (each
 # registered as a view under its table name).  The tests compare the Spark

@@ -24,6 +24,7 @@ from agrigrid.plans.parcels import (
     clean_readings,
     daily_readings,
     panel_from,
+    require_unique_keys,
 )
 
 # ---------------------------------------------------------------- reports
@@ -262,6 +263,7 @@ def run_approx_parcels_per_day(spark: SparkSession, tables_dir: str) -> DataFram
 
 def run_reading_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables, clean = _clean(spark, tables_dir)
+    require_unique_keys(tables.metadata())
     register = clean_metadata(tables.metadata())
     return reading_reconciliation(clean, register, panel_from(daily_readings(clean), register))
 

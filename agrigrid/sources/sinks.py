@@ -1,12 +1,9 @@
 """Writers.
 
 Every writer replaces its target (``overwrite``) through Spark's commit
-protocol, so a rerun after a stop leaves exactly one complete output.  Ordered
-CSV reports are written by a range-partitioned sort: each part file is sorted
-and parts follow each other in key order.  A small report can be asked for as
-a single part file; that is only done below a checked row bound, beyond which
-the ordered multi-part layout is used instead of funnelling the data through
-one task.
+protocol, so a rerun after a stop leaves exactly one complete output.  A CSV
+report is one ordered file at every size, which is what its readers ask for;
+the Parquet outputs are the ones to compute from.
 """
 
 from __future__ import annotations
@@ -15,11 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-# Largest row count written as one CSV part file; larger outputs keep the
-# ordered multi-part layout.
-SINGLE_FILE_MAX_ROWS = 5_000_000
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = True) -> None:
     """Replace ``path`` with ``df``; with ``partition_by`` and ``dynamic`` only
     the partitions present in ``df`` are replaced (dynamic partition
@@ -31,26 +23,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dy
     writer.parquet(path)
 
 
-def write_csv(
-    df: DataFrame,
-    path: str,
-    order_by: Sequence[Column | str],
-    single_file: bool = True,
-    row_count: int | None = None,
-    max_single_file_rows: int = SINGLE_FILE_MAX_ROWS,
-) -> bool:
-    """Write ``df`` as CSV with a header, globally ordered by ``order_by``.
+def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
+    """Write ``df`` as one CSV part file with a header, ordered by ``order_by``.
 
-    Values round-trip: quotes are escaped by doubling, padding is kept.
-    Returns True when a single part file was written.
+    Values round-trip: quotes are escaped by doubling, padding is kept.  The
+    single task sorts with spilling, so its memory does not bound the size.
     """
-    rows = row_count if row_count is not None else (df.count() if single_file else None)
-    one_file = single_file and rows is not None and rows <= max_single_file_rows
-    ordered = df.orderBy(*order_by)
-    if one_file:
-        ordered = ordered.coalesce(1)
     (
-        ordered.write.mode("overwrite")
+        df.repartition(1)
+        .sortWithinPartitions(*order_by)
+        .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -58,4 +40,3 @@ def write_csv(
         .option("nullValue", "")
         .csv(path)
     )
-    return one_file

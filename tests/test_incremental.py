@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.plans import incremental as I
+from agrigrid.plans import panel_versions as V
 from agrigrid.plans.parcels import (
     PANEL_COLUMNS,
     ParcelTables,
@@ -76,7 +77,7 @@ def _full(readings, register):
 
 def test_small_replay_equals_rebuild(spark, small):
     readings, register = small
-    got = I.incremental_panel_upsert(spark, readings, register, _store_dir())
+    got = V.incremental_panel_upsert(spark, readings, register, _store_dir())
     assert got.columns == list(PANEL_COLUMNS)
     assert spark_rows(got) == spark_rows(_full(readings, register))
     # the calendar runs from the earliest to the latest late day, for all three parcels
@@ -107,7 +108,13 @@ def test_rerun_of_a_day_leaves_same_table(spark, small):
 def test_untouched_days_are_not_rewritten(spark, small):
     readings, register = small
     store = I.PanelStore(spark, _store_dir())
-    I.incremental_panel_upsert(spark, readings, register, store.root)
+    clean = clean_readings(readings)
+    cutoff = F.lit(_ts("2026-07-01T00:00:00"))
+    bounds = I.initial_build(store, clean.filter(F.col("received_at") < cutoff), clean_metadata(register))
+    for day, touched in I.stage_arrivals(
+        store, clean.filter(F.col("received_at") >= cutoff).withColumn(I.ARRIVAL, utc_day(F.col("received_at")))
+    ).items():
+        bounds = I.apply_arrival(store, day, touched, bounds)
     files = {}
     for root, _, names in os.walk(store.panel_path):
         for n in names:
@@ -129,9 +136,28 @@ def test_untouched_days_are_not_rewritten(spark, small):
 
 def test_replay_on_tables_equals_rebuild(spark, sf001):
     tables = ParcelTables(spark, sf001)
-    got = I.incremental_panel_upsert(spark, tables.readings(), tables.metadata(), _store_dir(),
+    got = V.incremental_panel_upsert(spark, tables.readings(), tables.metadata(), _store_dir(),
                                      cutoff=_ts("2027-01-15T00:00:00"))
     want = build_panel(tables).select(*PANEL_COLUMNS)
     assert got.count() == want.count()
     rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in want.dtypes]
     assert got.select(*rounded).exceptAll(want.select(*rounded)).isEmpty()
+
+
+def test_versions_leave_untouched_parcels_alone_and_repeat_safely(spark, small):
+    readings, register = small
+    root = _store_dir()
+    V.incremental_panel_upsert(spark, readings, register, root)
+    before = spark_rows(V.current_panel(spark, root))
+    extra = spark.createDataFrame(
+        [("P3", "2026-03-05", "0.5", "20", "0", "ok", _ts("2026-07-09T00:00:00"))], READING_SCHEMA
+    )
+    late = clean_readings(extra).withColumn(I.ARRIVAL, utc_day(F.col("received_at")))
+    V.apply_arrivals(spark, root, late)
+    added = spark.read.parquet(f"{root}/versions").where("arrival_day = date'2026-07-09'")
+    assert [(r.parcel_id, r.date) for r in added.collect()] == [("P3", date(2026, 3, 5))]
+    after = spark_rows(V.current_panel(spark, root))
+    assert len(after) == len(before) and len(set(map(str, after)) - set(map(str, before))) == 1
+    V.apply_arrivals(spark, root, late)
+    assert spark_rows(V.current_panel(spark, root)) == after
+    assert after == spark_rows(_full(readings.union(extra), register))
