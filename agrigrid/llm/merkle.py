@@ -114,7 +114,8 @@ def _ranges(docs: DataFrame) -> DataFrame:
     splits = [float("-inf"), *sorted(set(cuts or [0.0])), float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="place", outputCol="bucket", handleInvalid="keep")
     # Rows without a doc_id come last.
-    placed = bucketizer.transform(keyed.withColumn("place", F.col("doc_id").cast("double"))).drop("place")
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("nan")))
+    placed = bucketizer.transform(keyed.withColumn("place", place)).drop("place")
     placed = placed.withColumn("range", F.col("bucket").cast("int")).drop("bucket")
     heads = placed.groupBy("range").agg(F.min(F.struct("doc_id", "tie")).alias("head")).orderBy("range").collect()
     order = [row["range"] for row in heads]
