@@ -179,15 +179,17 @@ def panel_upsert_stream(raw: DataFrame, register: DataFrame, store_dir: str, che
                         trigger: Mapping[str, object] = UNTIL_DONE) -> StreamingQuery:
     """Keep the panel in ``store_dir`` current as readings stream in.
 
-    The store is first set up, empty, against ``register`` (once; a restart
-    finds it).  Each batch stores its partial state under its batch id, then
+    The store is first set up, empty, against ``register``. A marker table is
+    written last, so a restart after a stop in between sets it up again.  Each batch stores its partial state under its batch id, then
     rebuilds the panel days it touched and every day the calendar gained.
     """
     spark = raw.sparkSession
     store = PanelStore(spark, store_dir, batch_col=BATCH)
-    if not _exists(spark, store.register_path):
+    ready = f"{store.root}/ready"
+    if not _exists(spark, ready):
         empty = clean_readings(_raw_readings(spark.createDataFrame([], raw.schema)))
         initial_build(store, empty, register)
+        write_parquet(spark.range(1), ready)
     clean = clean_readings(_raw_readings(raw))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
