@@ -36,6 +36,12 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition)
 
 
+@memoised
+def _known_words(definition: str) -> dict[str, int]:
+    """Counts of words that this Python worker has seen, kept from one task to the next."""
+    return {}
+
+
 def whole_text_counts(definition: str, texts: list[str]) -> list[int]:
     """The tokenizer's own count of each text, without added special tokens."""
     return [len(done.ids) for done in _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)]
@@ -77,7 +83,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str, drops_spa
         return spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("tokenizer") == version)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[str, int] = {}
+        known = _known_words(definition)
         for batch in batches:
             counts = []
             for texts in shared.chunks(batch["text"]):
