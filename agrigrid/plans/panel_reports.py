@@ -27,6 +27,8 @@ from agrigrid.plans.parcels import (
     trusted_days,
     window_summary,
 )
+from agrigrid.sources.sinks import write_parquet
+from agrigrid.sources.workspace import job_dir
 
 BAD_STATUSES = ("error", "unknown")
 
@@ -309,10 +311,14 @@ def status_transitions(panel: DataFrame) -> DataFrame:
 
 
 def panel_contract(panel: DataFrame) -> DataFrame:
-    """Shape check: rows, columns, repeated keys and grid completeness."""
-    agg = panel.agg(
-        F.count(F.lit(1)).alias("output_rows"),
-        F.count_distinct("parcel_id", "date").alias("_keys"),
+    """Shape check: rows, columns, repeated keys and grid completeness.
+
+    Parcels and days are counted over distinct keys, not once more over every row.
+    """
+    keys = panel.groupBy("parcel_id", "date").agg(F.count(F.lit(1)).alias("rows"))
+    agg = keys.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("output_rows"),
+        F.count(F.lit(1)).alias("_keys"),
         F.count_distinct("parcel_id").alias("parcels"),
         F.count_distinct("date").alias("days"),
     )
@@ -464,7 +470,10 @@ def run_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_panel_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return panel_contract(_panel(spark, tables_dir))
+    """Write the panel and check what was written."""
+    path = f"{job_dir(spark, 'panel_contract', tables_dir)}/panel"
+    write_parquet(_panel(spark, tables_dir), path)
+    return panel_contract(spark.read.parquet(path))
 
 
 def run_ndvi_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ is idempotent: applying the same log again gives the same register.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,18 +20,15 @@ from agrigrid.plans.parcels import (
     REGISTER_ATTRIBUTES,
     ParcelTables,
     clean_metadata,
-    clean_readings,
     clean_register,
-    daily_readings,
-    panel_from,
     panel_sql,
+    require_unique_keys,
 )
-from agrigrid.plans.parcels import require_unique_keys
-from agrigrid.sources.sinks import write_parquet
-from agrigrid.sources.workspace import job_dir
 
 VERSIONED = ("mill_id", "crop_type", "sowing_date", "area_hectares")
 APPLIED_COLUMNS = ("parcel_id", *REGISTER_ATTRIBUTES, "last_updated_at")
+#: The register versions that the drift report compares unless told otherwise.
+DRIFT_FROM, DRIFT_TO = datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 12, 1, tzinfo=timezone.utc)
 
 
 def clean_updates(raw_updates: DataFrame) -> DataFrame:
@@ -91,6 +90,27 @@ def register_history(register: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def register_drift(history: DataFrame, old: datetime, new: datetime) -> DataFrame:
+    """One row per parcel whose record at ``old`` differs from that at ``new``: added, vanished or changed."""
+
+    def version(at: datetime, name: str) -> DataFrame:
+        started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(at))
+        lasts = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(at))
+        return history.where(started & lasts).select(
+            "parcel_id", F.lit(True).alias(f"in_{name}"), *(F.col(c).alias(f"{name}_{c}") for c in VERSIONED)
+        )
+
+    both = version(old, "old").join(version(new, "new"), "parcel_id", "full")
+    fields = F.concat_ws(",", *(F.when(_differs(f"old_{c}", f"new_{c}"), F.lit(c)) for c in VERSIONED))
+    change = F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "vanished").when(fields != "", "changed")
+    return both.withColumn("change", change).where("change is not null").select(
+        "parcel_id",
+        "change",
+        F.when(F.col("change") == "changed", fields).alias("changed_fields"),
+        *(f"{name}_{c}" for c in VERSIONED for name in ("old", "new")),
+    )
+
+
 def update_effects(register: DataFrame, applied: DataFrame) -> DataFrame:
     """Parcels whose field changed, per field, and parcels inserted."""
     r = register.select("parcel_id", *VERSIONED).alias("r")
@@ -121,30 +141,17 @@ def current_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_updates(register, updates)
 
 
-def run_register_apply_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the change log and store the resulting register (replacing the
-    stored copy, so a repeated run leaves the same table)."""
-    path = f"{job_dir(spark, 'register', tables_dir)}/current"
-    write_parquet(current_register(spark, tables_dir), path)
-    return spark.read.parquet(path)
-
-
-def run_register_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, register, updates = _inputs(spark, tables_dir)
-    return register_history(register, updates)
-
-
 def run_register_update_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, register, updates = _inputs(spark, tables_dir)
     return update_effects(register, apply_updates(register, updates))
 
 
-def run_panel_refresh_after_register_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables, register, updates = _inputs(spark, tables_dir)
-    daily = daily_readings(clean_readings(tables.readings()))
-    return panel_from(daily, apply_updates(register, updates))
-
-
+def run_register_drift_between_versions(
+    spark: SparkSession, tables_dir: str, old: datetime = DRIFT_FROM, new: datetime = DRIFT_TO
+) -> DataFrame:
+    """What differs between the register as it stood at two times."""
+    _, register, updates = _inputs(spark, tables_dir)
+    return register_drift(register_history(register, updates), old, new)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -194,6 +201,26 @@ SELECT parcel_id, mill_id, crop_type, sowing_date, area_hectares, valid_from,
 FROM kept
 """
 
+REGISTER_DRIFT_SQL = f"""
+WITH history AS ({REGISTER_HISTORY_SQL}),
+o AS (SELECT * FROM history WHERE coalesce(valid_from <= TIMESTAMPTZ '2026-03-01 00:00:00+00', true)
+        AND coalesce(valid_to > TIMESTAMPTZ '2026-03-01 00:00:00+00', true)),
+n AS (SELECT * FROM history WHERE coalesce(valid_from <= TIMESTAMPTZ '2026-12-01 00:00:00+00', true)
+        AND coalesce(valid_to > TIMESTAMPTZ '2026-12-01 00:00:00+00', true)),
+j AS (SELECT coalesce(o.parcel_id, n.parcel_id) AS parcel_id,
+        CASE WHEN o.parcel_id IS NULL THEN 'added' WHEN n.parcel_id IS NULL THEN 'vanished' ELSE 'changed' END AS change,
+        concat_ws(',', CASE WHEN o.mill_id IS DISTINCT FROM n.mill_id THEN 'mill_id' END,
+          CASE WHEN o.crop_type IS DISTINCT FROM n.crop_type THEN 'crop_type' END,
+          CASE WHEN o.sowing_date IS DISTINCT FROM n.sowing_date THEN 'sowing_date' END,
+          CASE WHEN o.area_hectares IS DISTINCT FROM n.area_hectares THEN 'area_hectares' END) AS fields,
+        o.mill_id AS old_mill_id, n.mill_id AS new_mill_id, o.crop_type AS old_crop_type, n.crop_type AS new_crop_type,
+        o.sowing_date AS old_sowing_date, n.sowing_date AS new_sowing_date,
+        o.area_hectares AS old_area_hectares, n.area_hectares AS new_area_hectares
+      FROM o FULL JOIN n ON o.parcel_id = n.parcel_id)
+SELECT parcel_id, change, CASE WHEN change = 'changed' THEN fields END AS changed_fields, * EXCLUDE (parcel_id, change, fields)
+FROM j WHERE change <> 'changed' OR fields <> ''
+"""
+
 REGISTER_UPDATE_EFFECTS_SQL = f"""
 WITH m AS ({CLEAN_METADATA_SQL}), a AS ({REGISTER_APPLY_UPDATES_SQL}),
 j AS (SELECT a.*, m.parcel_id AS old_id, m.mill_id AS old_mill, m.crop_type AS old_crop,

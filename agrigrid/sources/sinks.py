@@ -12,6 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from agrigrid.sources.tables import CSV_OPTIONS
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), dynamic: bool = True) -> None:
     """Replace ``path`` with ``df``; with ``partition_by`` and ``dynamic`` only
     the partitions present in ``df`` are replaced (dynamic partition
@@ -29,14 +32,9 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> Non
     Values round-trip: quotes are escaped by doubling, padding is kept.  The
     single task sorts with spilling, so its memory does not bound the size.
     """
-    (
-        df.repartition(1)
-        .sortWithinPartitions(*order_by)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .csv(path)
-    )
+    df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def write_delivery(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a folder of CSV files, one for each task."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)

@@ -8,11 +8,17 @@ with typed nulls so downstream plans have one stable schema.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+#: CSV text that comes back as it was written; null is an empty field, empty text a quoted one.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: What the parser hands over for a quoted empty field, which would otherwise read as null.
+_EMPTY = "\x00"
 
 
 class MissingColumnsError(ValueError):
@@ -40,25 +46,37 @@ def bind_columns(
     return df.select(*cols)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read CSV with a header row, as text unless ``schema`` says otherwise.
+
+    Quoted line breaks are part of the text, so each file is read by one
+    task. Large deliveries come as a folder of files.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, emptyValue=_EMPTY)
+    rows = (reader.schema(schema) if schema else reader).csv(path)
+    text = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    return rows.withColumns({c: F.when(rows[c] == _EMPTY, "").otherwise(rows[c]) for c in text})
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table, or a CSV file with a header row as strings."""
-    if path.lower().endswith(".csv"):
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
-    return spark.read.parquet(path)
+    """Read a Parquet table, or CSV if the path ends so."""
+    return read_csv(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder of tables (Parquet preferred)."""
-    base = tables_dir.rstrip("/")
-    parquet = f"{base}/{name}.parquet"
-    csv = f"{base}/{name}.csv"
-    if "://" not in base and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+    """Location of table ``name`` in a folder of tables."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds Parquet files, on any storage that Spark reaches."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or an empty one while nothing has been written."""
+    return spark.read.schema(schema).parquet(path) if table_exists(spark, path) else spark.createDataFrame([], schema)

@@ -2,9 +2,10 @@
 
 Jobs write only below a shared root that the cluster names: the session
 setting ``agrigrid.output.dir`` if present, else an ``agrigrid`` folder inside
-``spark.checkpoint.dir`` (or the context's checkpoint folder), else one inside
-``spark.sql.warehouse.dir``.  These are shared, durable locations on a
-cluster, so written tables survive lost executors and cut long lineages.
+``spark.checkpoint.dir`` (or the context's checkpoint folder).  These are
+shared, durable locations on a cluster, so written tables survive lost
+executors and cut long lineages.  Only a local session may name neither; it
+uses its ``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ OUTPUT_DIR_KEY = "agrigrid.output.dir"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job tables: the checkpoint folder, or
-    the warehouse when no checkpoint folder is configured."""
+    """The cluster's shared folder for job tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"{OUTPUT_DIR_KEY} or spark.checkpoint.dir must name a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -22,7 +22,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.plans.incremental import (
@@ -41,7 +40,6 @@ from agrigrid.plans.parcels import (
     READING_COLUMNS,
     READING_OPTIONAL,
     READINGS,
-    REGISTER_ATTRIBUTES,
     UPDATE_COLUMNS,
     UPDATES,
     ParcelTables,
@@ -49,9 +47,10 @@ from agrigrid.plans.parcels import (
     clean_readings,
 )
 from agrigrid.plans.parcels import require_unique_keys
-from agrigrid.plans.register import APPLIED_COLUMNS, clean_updates
+from agrigrid.plans.register import clean_updates
+from agrigrid.plans.register_store import RegisterStore
 from agrigrid.sources.sinks import write_parquet
-from agrigrid.sources.tables import bind_columns, table_path
+from agrigrid.sources.tables import bind_columns, table_exists, table_path
 from agrigrid.sources.workspace import job_dir
 from agrigrid.streaming.sources import table_stream
 
@@ -59,14 +58,6 @@ UNTIL_DONE: Mapping[str, object] = {"availableNow": True}
 BATCH = "batch_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _raw_readings(stream: DataFrame) -> DataFrame:
     return bind_columns(stream, READING_COLUMNS, READING_OPTIONAL, READINGS)
 
@@ -180,13 +171,14 @@ def panel_upsert_stream(raw: DataFrame, register: DataFrame, store_dir: str, che
     """Keep the panel in ``store_dir`` current as readings stream in.
 
     The store is first set up, empty, against ``register``. A marker table is
-    written last, so a restart after a stop in between sets it up again.  Each batch stores its partial state under its batch id, then
-    rebuilds the panel days it touched and every day the calendar gained.
+    written last, so a restart after a stop in between sets it up again.  Each
+    batch stores its partial state under its batch id, then rebuilds the panel
+    days it touched and every day the calendar gained.
     """
     spark = raw.sparkSession
     store = PanelStore(spark, store_dir, batch_col=BATCH)
     ready = f"{store.root}/ready"
-    if not _exists(spark, ready):
+    if not table_exists(spark, ready):
         empty = clean_readings(_raw_readings(spark.createDataFrame([], raw.schema)))
         initial_build(store, empty, register)
         write_parquet(spark.range(1), ready)
@@ -215,59 +207,18 @@ def run_streaming_panel_upsert(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- the register
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("parcel_id"), F.lit(buckets)).cast("int")
-
-
-def register_merge_stream(raw_updates: DataFrame, register: DataFrame, out_path: str, checkpoint: str,
-                          buckets: int = 16, trigger: Mapping[str, object] = UNTIL_DONE) -> StreamingQuery:
-    """Apply the change log to the register stored at ``out_path`` as it
-    arrives.
+def register_merge_stream(raw_updates: DataFrame, register: DataFrame, store: RegisterStore, checkpoint: str,
+                          trigger: Mapping[str, object] = UNTIL_DONE) -> StreamingQuery:
+    """Apply the change log to the stored register as it arrives.
 
-    The register is stored in ``buckets`` hash buckets of ``parcel_id``.  A
-    batch takes each parcel's newest change, and replaces the buckets it
-    touches with their rows merged: a change wins over the stored record
-    only when its ``(updated_at, update_id)`` is newer, so a change that
-    arrives after a later-dated one never overrides it.
+    Each batch only adds its own changes, under its batch id, so a stop can
+    neither lose nor double any. Readers take each parcel's newest change by
+    ``(updated_at, update_id)``: one that arrives late never overrides it.
     """
-    spark = raw_updates.sparkSession
-    if not _exists(spark, out_path):
-        seeded = register.select(
-            "parcel_id", *REGISTER_ATTRIBUTES,
-            F.lit(None).cast("timestamp").alias("last_updated_at"),
-            F.lit(None).cast("long").alias("last_update_id"),
-        ).withColumn("bucket", _bucket(buckets))
-        write_parquet(seeded, out_path, partition_by=("bucket",), dynamic=False)
+    store.start(register)
     changes = clean_updates(bind_columns(raw_updates, UPDATE_COLUMNS, None, UPDATES))
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = F.max(F.struct("updated_at", "update_id", *REGISTER_ATTRIBUTES)).alias("u")
-        latest = batch.groupBy("parcel_id").agg(newest).select(
-            "parcel_id", *[F.col(f"u.{c}").alias(c) for c in ("updated_at", "update_id", *REGISTER_ATTRIBUTES)]
-        ).withColumn("bucket", _bucket(buckets))
-        touched = [r[0] for r in latest.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = batch.sparkSession.read.parquet(out_path).filter(F.col("bucket").isin(*touched))
-        r, u = stored.alias("r"), latest.alias("u")
-        joined = r.join(u, ["parcel_id", "bucket"], "full")
-        newer = F.col("u.updated_at").isNotNull() & (
-            F.col("r.last_updated_at").isNull()
-            | (F.col("u.updated_at") > F.col("r.last_updated_at"))
-            | ((F.col("u.updated_at") == F.col("r.last_updated_at"))
-               & (F.col("u.update_id") > F.col("r.last_update_id")))
-        )
-        merged = joined.select(
-            "parcel_id",
-            *[F.when(newer, F.col(f"u.{c}")).otherwise(F.col(f"r.{c}")).alias(c) for c in REGISTER_ATTRIBUTES],
-            F.when(newer, F.col("u.updated_at")).otherwise(F.col("r.last_updated_at")).alias("last_updated_at"),
-            F.when(newer, F.col("u.update_id")).otherwise(F.col("r.last_update_id")).alias("last_update_id"),
-            "bucket",
-        )
-        write_parquet(merged.repartition("bucket"), out_path, partition_by=("bucket",))
-
     return (
-        changes.writeStream.foreachBatch(upsert)
+        changes.writeStream.foreachBatch(store.add_load)
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
@@ -278,9 +229,9 @@ def run_streaming_register_merge(spark: SparkSession, tables_dir: str) -> DataFr
     require_unique_keys(raw_register)
     out = job_dir(spark, "streaming_register_merge", tables_dir)
     source = table_stream(spark, table_path(tables_dir, UPDATES))
-    register_merge_stream(source, clean_metadata(raw_register), f"{out}/register",
-                          f"{out}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{out}/register").select(*APPLIED_COLUMNS)
+    store = RegisterStore(spark, f"{out}/register")
+    register_merge_stream(source, clean_metadata(raw_register), store, f"{out}/checkpoint").awaitTermination()
+    return store.current()
 
 
 # ---------------------------------------------------------------- volume per reading day

@@ -5,10 +5,13 @@ from __future__ import annotations
 import glob
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from agrigrid.functions.measures import to_number
-from agrigrid.sources.sinks import write_csv
+from agrigrid.plans.jobs import csv_panel_job
+from agrigrid.sources.sinks import write_csv, write_delivery
+from agrigrid.sources.tables import MissingColumnsError, read_table
 
 
 def test_one_ordered_csv_file_round_trips(spark):
@@ -20,6 +23,40 @@ def test_one_ordered_csv_file_round_trips(spark):
     assert [tuple(r) for r in back.collect()] == sorted(rows)
 
 
+def test_delivery_keeps_all_text(spark):
+    texts = ["", None, " ", "a\nb", "a\r\nb", "a\rb", '"', '""', '\\', 'a\\"b', "x,y", "\tz ", "#c", "ünï 漢字 🌱", "\u00a0", "null", "\n"]
+    rows = [(text, str(n), text) for n, text in enumerate(texts)]
+    path = tempfile.mkdtemp(prefix="csv-") + "/t.csv"
+    write_delivery(spark.createDataFrame(rows, "a string, n string, b string").repartition(3), path)
+    assert sorted(map(tuple, read_table(spark, path).collect()), key=lambda row: int(row[1])) == rows
+
+
+def test_csv_job_finds_columns_by_name(spark):
+    readings = spark.createDataFrame(
+        [("P1", "2026-03-01", "0.2", "20", "1", "ok"), ("P1", "2026-03-03", "0.4", "21", "0", "ok")],
+        "parcel_id string, date string, ndvi_value string, temperature_c string, rainfall_mm string, sensor_status string",
+    )
+    register = spark.createDataFrame(
+        [("P1", "m,1", "Cane", "2026-03-02", "2.5")],
+        "parcel_id string, mill_id string, crop_type string, sowing_date string, area_hectares string",
+    )
+    out = tempfile.mkdtemp(prefix="csv-")
+    write_delivery(readings, f"{out}/r.csv")
+    write_delivery(register, f"{out}/m.csv")
+    plain = csv_panel_job(spark, f"{out}/r.csv", f"{out}/m.csv", f"{out}/one").collect()
+    assert [(row.date.day, row.mill_id, row.ndvi_value, row.missing_reading) for row in plain] == [
+        (1, "M,1", 0.2, False), (2, "M,1", None, True), (3, "M,1", 0.4, False)
+    ]
+    assert open(glob.glob(f"{out}/one/summary.csv/part-*")[0]).read() == "crop_type,mean_ndvi_before,mean_ndvi_after,n_parcels\ncane,0.2,0.4,1\n"
+    # reversed and with one more column
+    write_delivery(readings.select(F.lit("x").alias("more"), *reversed(readings.columns)), f"{out}/r2.csv")
+    assert csv_panel_job(spark, f"{out}/r2.csv", f"{out}/m.csv", f"{out}/two").collect() == plain
+    write_delivery(readings.drop("rainfall_mm"), f"{out}/r3.csv")
+    with pytest.raises(MissingColumnsError, match="rainfall_mm"):
+        csv_panel_job(spark, f"{out}/r3.csv", f"{out}/m.csv", f"{out}/three")
+    assert not glob.glob(f"{out}/three*")
+
+
 def test_program_literals_are_no_numbers(spark):
     given = ["5", " 1.5 ", "-2e3", "5d", "5f", "1.5F", "0x1p3", "abc", "", None, "inf"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(given)], "i int, t string")

@@ -20,6 +20,7 @@ from agrigrid.plans.parcels import (
     panel_from,
 )
 from agrigrid.plans.register import apply_updates, clean_updates
+from agrigrid.plans.register_store import RegisterStore
 from agrigrid.streaming import jobs as S
 from agrigrid.streaming.sources import parquet_stream
 from tests.compare import spark_rows
@@ -161,8 +162,9 @@ def test_register_merge_ignores_older_change_arriving_late(spark):
     for i, f in enumerate(files):
         _write_rows(folder, f"part-{i}.parquet", fields, f)
     stream = parquet_stream(spark, folder, updates.schema, max_files_per_trigger=1)
-    S.register_merge_stream(stream, register, f"{out}/r", f"{out}/c", buckets=4).awaitTermination()
-    got = spark.read.parquet(f"{out}/r").select(*[c for c in apply_updates(register, clean_updates(updates)).columns])
+    store = RegisterStore(spark, f"{out}/r")
+    S.register_merge_stream(stream, register, store, f"{out}/c").awaitTermination()
+    got = store.current()
     assert spark_rows(got) == spark_rows(apply_updates(register, clean_updates(updates)))
     p1 = got.filter("parcel_id = 'P1'").first()
     assert p1.mill_id == "M9" and p1.crop_type == "soy"
