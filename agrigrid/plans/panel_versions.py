@@ -35,9 +35,15 @@ from agrigrid.sources.workspace import job_dir
 
 #: The arrival day that stands for everything received before the first increment.
 BASE = date(1970, 1, 1)
+VERSIONS = (
+    "parcel_id string, date date, mill_id string, crop_type string, sowing_date date, area_hectares double, "
+    "ndvi_value double, temperature_c double, rainfall_mm double, sensor_status string, is_bad_sensor boolean, "
+    "missing_reading boolean, source_rows int, was_duplicate_key boolean, had_bad_sensor boolean, had_invalid_ndvi boolean, "
+    f"had_invalid_temperature boolean, had_invalid_rainfall boolean, area_invalid boolean, {ARRIVAL} date"
+)
 
 
-def _running(states: DataFrame) -> DataFrame:
+def running_daily(states: DataFrame) -> DataFrame:
     """Each touched parcel-day as it stands after each arrival day that touched it."""
     so_far = Window.partitionBy(*KEYS).orderBy(ARRIVAL).rowsBetween(Window.unboundedPreceding, 0)
     sums = ["source_rows", *(f"{c}__{part}" for c in MEANS for part in ("sum", "n"))]
@@ -76,12 +82,14 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame) -> Non
     write_parquet(laid_out, f"{store_dir}/states", partition_by=(ARRIVAL,))
     first = clean.agg(F.min(ARRIVAL)).first()[0]
     if first is None:
+        # Without a reading nothing changes, but the table is there for its readers.
+        write_parquet(spark.createDataFrame([], VERSIONS), f"{store_dir}/versions", partition_by=(ARRIVAL,))
         return
     states = spark.read.schema(state.schema).parquet(f"{store_dir}/states")
     register = spark.read.parquet(f"{store_dir}/register").select("parcel_id", *REGISTER_ATTRIBUTES)
     since = F.col(ARRIVAL) >= F.lit(first)
     touched = states.where(since).select(*KEYS).distinct()
-    readings = _running(states.join(touched, list(KEYS), "left_semi")).where(since)
+    readings = running_daily(states.join(touched, list(KEYS), "left_semi")).where(since)
     added = [row for row in _new_days(states) if row[0] >= first]
     days = spark.createDataFrame(added, f"{ARRIVAL} date, date date")
     grid = register.select("parcel_id").crossJoin(days).select(ARRIVAL, *KEYS)
@@ -103,7 +111,7 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame) -> Non
 
 def current_panel(spark: SparkSession, store_dir: str) -> DataFrame:
     """The newest version of every panel row."""
-    versions = spark.read.parquet(f"{store_dir}/versions")
+    versions = spark.read.schema(VERSIONS).parquet(f"{store_dir}/versions")
     newest = Window.partitionBy(*KEYS).orderBy(F.desc(ARRIVAL))
     return versions.withColumn("age", F.row_number().over(newest)).where("age = 1").select(*PANEL_COLUMNS)
 
