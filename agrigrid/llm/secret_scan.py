@@ -1,10 +1,11 @@
 """Find credentials in documents, with a random forest to drop false findings.
 
-Long unbroken runs of key characters are candidates. Most are harmless: long
-words, card or order numbers, file paths. The forest tells them from secrets by
-length, character transitions, dictionary coverage, path and neighbouring
-words. It learns from labelled findings. ``label_clear_findings`` gives labels
-by rule to those that leave no doubt, where no reviewed ones exist.
+Long unbroken runs of key characters are candidates, and so is whatever is
+assigned to a name like ``password``. Most are harmless: long words, card or
+order numbers, file paths. The forest tells them from secrets by length,
+character transitions, dictionary coverage, path and neighbouring words. It
+learns from labelled findings. ``label_clear_findings`` gives labels by rule to
+those that leave no doubt, where no reviewed ones exist.
 
 Everything here is DataFrame and SQL work inside the JVM.
 """
@@ -19,13 +20,27 @@ from pyspark.sql import functions as F
 
 from agrigrid.llm import shared
 
-#: An unbroken run of at least this many key characters is a candidate.
-CANDIDATE = "[A-Za-z0-9_+/=-]{16,}+"
 #: Characters before and after a candidate that count as its surroundings.
 CONTEXT = 40
-#: Words just before a value that announce a credential, and words that speak against one.
+#: Words just before a value that announce a credential, and below words that speak against one.
 CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key|auth|credential|private[_ -]?key|bearer"
+#: A credential word may have one more word in its name, as in SECRET_KEY.
+CREDENTIAL_NAME = rf"(?:{CREDENTIAL_WORDS})(?:[_-][A-Za-z0-9]{{1,16}})?"
 HARMLESS_WORDS = "example|sample|dummy|placeholder|checksum|digest|commit|sha1|sha256|md5|uuid|order|invoice"
+#: What stands between a name and its value. The first test is quick and fails at most places of a text.
+_ASSIGNED = (
+    r"(?<=[\s=:>\"'])(?<=[=:>]\s{0,4}[\"']?)"
+    rf"(?<=(?i:{CREDENTIAL_NAME})[\"'\]]{{0,2}}\s{{0,4}}[=:][=>]?\s{{0,4}}[\"']?)"
+)
+#: A quoted value goes to the closing quote; another one to a space, a quote, the next URL parameter or closing punctuation.
+_VALUE = (
+    r"(?:(?<=\")[^\"\r\n]{4,}+(?=\")|(?<=')[^'\r\n]{4,}+(?=')"
+    r"|(?:[^\s\"'&,;)]|&(?!\w{1,40}=)|[,;)](?![\s\"']|$)){4,}+)"
+)
+#: A long run of key characters. It ends at '=', so that a name is no part of its value, unless that is padding.
+_RUN = r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?![\"']?[A-Za-z0-9_+/-]))?+"
+#: Addresses are no values: what they hold is looked at by itself.
+CANDIDATE = rf"{_ASSIGNED}(?!https?://){_VALUE}|{_RUN}"
 #: The forest is fitted on at most about this many labelled findings.
 TRAINING_ROWS = 50_000
 DICTIONARY_WORDS = 300
@@ -52,13 +67,14 @@ def find_candidates(docs: DataFrame, *keys: str) -> DataFrame:
         F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("all")),
         lambda done, size: F.struct((done["at"] + size).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all")),
     )["all"]
-    placed = cut.select(*keys, "pieces", starts.alias("starts"), F.posexplode("found").alias("n", "value"))
+    placed = cut.select(*keys, "pieces", "found", starts.alias("starts"), F.posexplode("found").alias("n", "value"))
     piece = lambda at: F.get("pieces", at)
     return placed.select(
         *keys,
         (F.get("starts", F.col("n")) + F.length(piece(F.col("n")))).alias("start"),
         "value",
-        F.right(piece(F.col("n")), F.lit(CONTEXT)).alias("before"),
+        # The name of a value can be a candidate itself.
+        F.right(F.concat(F.coalesce(F.get("found", F.col("n") - 1), F.lit("")), piece(F.col("n"))), F.lit(CONTEXT)).alias("before"),
         F.left(piece(F.col("n") + 1), F.lit(CONTEXT)).alias("after"),
     )
 
@@ -92,20 +108,28 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "dictionary": covered,
         "in_path": before.rlike(r"([/\\.]|://\S*)$") | F.col("after").rlike(r"^[.@\\][A-Za-z]"),
         "slashes": F.regexp_count("value", F.lit("/")),
-        "assigned": before.rlike("[=:]\\s*[\"']?$"),
+        "assigned": before.rlike("[=:][=>]?\\s*[\"']?$"),
         "quoted": before.rlike("[\"']$") & F.col("after").rlike("^[\"']"),
-        "credential_word": before.rlike(rf"({CREDENTIAL_WORDS})\W{{0,5}}(is\W{{1,3}})?$"),
+        "credential_word": before.rlike(rf"{CREDENTIAL_NAME}\W{{0,12}}(is\W{{1,3}})?$"),
         "harmless_word": before.rlike(rf"({HARMLESS_WORDS})\W{{0,5}}$"),
     }
     return findings.withColumns({name: features[name].cast("double") for name in FEATURES})
 
 
+def _named() -> Column:
+    return (F.col("credential_word") == 1) & (F.col("assigned") == 1)
+
+
 def label_clear_findings(featured: DataFrame) -> DataFrame:
-    """Adds ``label``: 1 for a mixed value assigned to a credential word, 0 for plain words, numbers and paths, else null."""
-    mixed = (F.col("digits") > 0.1) & (F.col("digits") < 0.95) & (F.col("distinct") >= 8)
+    """Adds ``label``: 1 for a mixed value assigned to a credential word, 0 for plain words, numbers and paths, else null.
+
+    An unquoted value of letters alone is a word or a variable, whatever its name.
+    """
+    varied = (F.col("digits") > 0.1) | ((F.col("digits") > 0) & (F.col("transitions") > 0.1))
+    mixed = varied & (F.col("digits") < 0.95) & (F.col("distinct") >= 8)
     plain = (F.col("digits") == 0) | (F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("harmless_word") == 1)
-    named = (F.col("credential_word") == 1) & (F.col("assigned") == 1)
-    return featured.withColumn("label", F.when(mixed & named, 1.0).when(plain & ~named, 0.0))
+    word = (F.col("quoted") == 0) & F.col("value").rlike(r"^[\p{L}_.()\[\]{}$<>-]+$")
+    return featured.withColumn("label", F.when(mixed & _named(), 1.0).when((plain & ~_named()) | word, 0.0))
 
 
 def fit_filter(labelled: DataFrame, trees: int = 20, depth: int = 6, seed: int = 7) -> RandomForestClassificationModel | None:
@@ -130,16 +154,17 @@ def _assembled(featured: DataFrame) -> DataFrame:
 def judge(docs: DataFrame, *keys: str) -> DataFrame:
     """Candidates of ``docs`` with ``score`` (probability of a secret) and ``is_secret``, by a forest fitted on the clear ones.
 
-    Without examples of both kinds the rule's own labels decide.
+    Clear findings keep their label. Without examples of both kinds there is
+    no forest, and every other value assigned to a credential word is a secret.
     """
     featured = shared.checkpointed(
         label_clear_findings(with_features(find_candidates(docs, *keys), frequent_words(docs)))
     )
     model = fit_filter(featured)
     if model is None:
-        scored = featured.withColumn("score", F.coalesce("label", F.lit(0.0)))
+        scored = featured.withColumn("score", F.coalesce("label", _named().cast("double")))
     else:
-        scored = model.transform(_assembled(featured)).withColumn("score", vector_to_array("probability")[1])
+        scored = model.transform(_assembled(featured)).withColumn("score", F.coalesce("label", vector_to_array("probability")[1]))
     return scored.select(*keys, "start", "value", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
@@ -158,15 +183,28 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """All documents with all their columns; secrets in their texts are replaced by ``[REDACTED]``.
 
     Findings depend on the text alone, so they meet their documents by its
-    digest. Only documents with a candidate take part in that join.
+    digest. Only documents with a candidate take part in that join. A secret is
+    replaced where it was found, and wherever else it stands unless it could be
+    an ordinary word or number there.
     """
     digest = F.sha2("text", 256)
     found = judge(docs.select("text", digest.alias("digest")), "digest").where("is_secret")
     secrets = found.groupBy("digest").agg(F.collect_set("value").alias("secrets"))
     whole = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False)).alias("held"))
+    in_place = F.array_join(
+        F.zip_with(
+            F.split("row.text", CANDIDATE, -1),
+            F.regexp_extract_all("row.text", F.lit(CANDIDATE), F.lit(0)),
+            lambda piece, value: F.concat(
+                piece, F.when(value.isNull(), "").when(F.array_contains("secrets", value), REDACTED).otherwise(value)
+            ),
+        ),
+        "",
+    )
     # Longer secrets first: one may be a part of another.
-    ordered = F.array_sort("secrets", lambda a, b: F.length(b) - F.length(a))
-    text = F.aggregate(ordered, F.col("row.text"), lambda done, secret: F.replace(done, secret, F.lit(REDACTED)))
+    distinctive = F.filter("secrets", lambda secret: (F.length(secret) >= 8) & secret.rlike("[0-9]") & secret.rlike("[^0-9]"))
+    ordered = F.array_sort(distinctive, lambda a, b: F.length(b) - F.length(a))
+    text = F.aggregate(ordered, in_place, lambda done, secret: F.replace(done, secret, F.lit(REDACTED)))
     touched = (
         whole.where("held")
         .withColumn("digest", F.sha2("row.text", 256))

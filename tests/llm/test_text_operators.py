@@ -159,6 +159,25 @@ def test_secrets_are_found_and_redacted(spark):
     assert kept[1] == text.replace(key, "[REDACTED]") and kept[2] == "nothing to see"
 
 
+def test_secrets_are_found_in_every_notation(spark):
+    # Credentials made up for this test.
+    key = hashlib.sha1(b"made up for this test").hexdigest()
+    held = {
+        1: (f"API_KEY={key}\nDEBUG=1", key),
+        2: (f"export AWS_SECRET_ACCESS_KEY={key}", key),
+        3: ('password = "made-Up!42x" # river', "made-Up!42x"),
+        4: ('{"password": "made-Up!43x", "port": 5432}', "made-Up!43x"),
+        5: ("GET /a?token=madeUp44x9&page=2", "madeUp44x9"),
+        6: ("DATABASE_PASSWORD=made-Up!45x", "made-Up!45x"),
+    }
+    harmless = "The secret: never give up. password = getpass()"
+    rows = [(n, text, "en", "a") for n, (text, _) in held.items()]
+    for docs in (table(spark, rows), table(spark, [*rows, (7, harmless, "en", "a")])):
+        kept = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+        assert kept.pop(7, harmless) == harmless
+        assert kept == {n: text.replace(secret, "[REDACTED]") for n, (text, secret) in held.items()}
+
+
 def test_water_filling_and_mix(spark):
     assert mixing.fill([10, 100, 100], [3, 1, 2], 120, 2) == pytest.approx([20, 100 / 3, 200 / 3])
     assert mixing.fill([10, 10], [1, 1], 100, 2) == [20, 20]
