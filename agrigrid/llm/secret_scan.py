@@ -29,16 +29,18 @@ CREDENTIAL_NAME = rf"(?:{CREDENTIAL_WORDS})(?:[_-][A-Za-z0-9]{{1,16}})?"
 HARMLESS_WORDS = "example|sample|dummy|placeholder|checksum|digest|commit|sha1|sha256|md5|uuid|order|invoice"
 #: What stands between a name and its value. The first test is quick and fails at most places of a text.
 _ASSIGNED = (
-    r"(?<=[\s=:>\"'])(?<=[=:>]\s{0,4}[\"']?)"
-    rf"(?<=(?i:{CREDENTIAL_NAME})[\"'\]]{{0,2}}\s{{0,4}}[=:][=>]?\s{{0,4}}[\"']?)"
+    r"(?<=[\s=:>\"'])(?<=[=:>]\s{0,4}[\"']?|[rR]\s)"
+    rf"(?<=(?i:{CREDENTIAL_NAME})[\"'\]]{{0,2}}\s{{0,4}}[=:][=>]?\s{{0,4}}[\"']?|[:=]\s{{0,4}}[\"']?(?i:bearer)\s)"
 )
 #: A quoted value goes to the closing quote; another one to a space, a quote, the next URL parameter or closing punctuation.
 _VALUE = (
     r"(?:(?<=\")[^\"\r\n]{4,}+(?=\")|(?<=')[^'\r\n]{4,}+(?=')"
     r"|(?:[^\s\"'&,;)]|&(?!\w{1,40}=)|[,;)](?![\s\"']|$)){4,}+)"
 )
-#: A long run of key characters. It ends at '=', so that a name is no part of its value, unless that is padding.
-_RUN = r"[A-Za-z0-9_+/-]{16,}+(?:={1,2}+(?![\"']?[A-Za-z0-9_+/-]))?+"
+#: A long run of key characters, or several joined by dots, as in a signed token.
+#: It ends at '=', so that a name is no part of its value, unless that is padding.
+_KEY = "[A-Za-z0-9_+/-]"
+_RUN = rf"{_KEY}{{16,}}+(?:\.(?:{_KEY}++\.)?{_KEY}{{16,}}+)*+" r"(?:={1,2}+(?![\"']?[A-Za-z0-9_+/-]))?+"
 #: Addresses are no values: what they hold is looked at by itself.
 CANDIDATE = rf"{_ASSIGNED}(?!https?://){_VALUE}|{_RUN}"
 #: The forest is fitted on at most about this many labelled findings.
@@ -108,7 +110,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "dictionary": covered,
         "in_path": before.rlike(r"([/\\.]|://\S*)$") | F.col("after").rlike(r"^[.@\\][A-Za-z]"),
         "slashes": F.regexp_count("value", F.lit("/")),
-        "assigned": before.rlike("[=:][=>]?\\s*[\"']?$"),
+        "assigned": before.rlike("([=:][=>]?\\s*[\"']?|\\bbearer\\s+)$"),
         "quoted": before.rlike("[\"']$") & F.col("after").rlike("^[\"']"),
         "credential_word": before.rlike(rf"{CREDENTIAL_NAME}\W{{0,12}}(is\W{{1,3}})?$"),
         "harmless_word": before.rlike(rf"({HARMLESS_WORDS})\W{{0,5}}$"),
@@ -127,7 +129,8 @@ def label_clear_findings(featured: DataFrame) -> DataFrame:
     """
     varied = (F.col("digits") > 0.1) | ((F.col("digits") > 0) & (F.col("transitions") > 0.1))
     mixed = varied & (F.col("digits") < 0.95) & (F.col("distinct") >= 8)
-    plain = (F.col("digits") == 0) | (F.col("digits") == 1) | (F.col("in_path") == 1) | (F.col("harmless_word") == 1)
+    path = (F.col("in_path") == 1) & (F.col("credential_word") == 0)
+    plain = (F.col("digits") == 0) | (F.col("digits") == 1) | path | (F.col("harmless_word") == 1)
     word = (F.col("quoted") == 0) & F.col("value").rlike(r"^[\p{L}_.()\[\]{}$<>-]+$")
     return featured.withColumn("label", F.when(mixed & _named(), 1.0).when((plain & ~_named()) | word, 0.0))
 

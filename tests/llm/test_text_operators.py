@@ -178,6 +178,21 @@ def test_secrets_are_found_in_every_notation(spark):
         assert kept == {n: text.replace(secret, "[REDACTED]") for n, (text, secret) in held.items()}
 
 
+def test_dotted_tokens_are_redacted_whole(spark):
+    # Signed tokens made up for this test.
+    parts = [hashlib.sha256(f"made up {n}".encode()).hexdigest()[: 20 + 9 * n] for n in range(3)]
+    whole, short = ".".join(parts), f"{parts[0]}.e30.{parts[2]}"
+    texts = {
+        1: "Authorization: Bearer {}", 2: 'token = "{}"', 3: "curl -H 'Authorization: Bearer {}' river", 4: "the token {} is new",
+    }
+    path = f"see lib.{parts[0]}.py and docs/{parts[1]}.html"
+    rows = [(n + more, text.format(value), "en", "a") for n, text in texts.items() for more, value in ((0, whole), (10, short))]
+    docs = table(spark, [*rows, (30, path, "en", "a")])
+    kept = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs).collect()}
+    assert kept.pop(30) == path
+    assert kept == {n + more: text.format("[REDACTED]") for n, text in texts.items() for more in (0, 10)}
+
+
 def test_water_filling_and_mix(spark):
     assert mixing.fill([10, 100, 100], [3, 1, 2], 120, 2) == pytest.approx([20, 100 / 3, 200 / 3])
     assert mixing.fill([10, 10], [1, 1], 100, 2) == [20, 20]
