@@ -6,12 +6,16 @@ a passage of ``m`` characters with at most ``k`` edits still shares
 diagonals no more than ``k`` apart. Shared q-grams are therefore counted in
 diagonal bands that overlap by half. Only bands that reach the count are
 aligned, and only within the band.
+
+Documents also quote items in part. Besides whole items, overlapping windows of
+them are therefore searched in the same way, each with its own edits.
+Neighbouring windows that are found make up one passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -24,6 +28,10 @@ from agrigrid.llm import shared
 
 Q = 8
 EDIT_RATE = 0.08
+#: Length of the windows of an item, and how far apart they begin at most: any 95 characters in a row hold a whole one.
+WINDOW, STEP = 64, 32
+#: Shorter items are looked for as a whole only: a part of them is an everyday phrase.
+LEAST_WINDOWED = 48
 #: Characters of benchmark text that one pass over the documents compares.
 BLOCK_CHARS = 2_000_000
 #: Characters of documents that are searched together.
@@ -71,9 +79,20 @@ def grams(chars: np.ndarray) -> np.ndarray:
     return value
 
 
+def windows(size: int) -> list[tuple[int, int]]:
+    """Begin and end of the windows of an item of ``size`` characters; nine tenths of it in a row hold a whole one."""
+    if size < LEAST_WINDOWED:
+        return []
+    length = min(WINDOW, size * 17 // 20)
+    step = min(STEP, size * 9 // 10 - length + 1)
+    return [(at, at + length) for at in [*range(0, size - length, step), size - length]]
+
+
 @dataclass(frozen=True)
 class Index:
-    """The items' characters and their q-grams.
+    """The items' characters and their q-grams. Windows of items follow the whole items and are items here too.
+
+    ``wholes`` and ``offsets`` tell which item each one belongs to and where it begins there.
 
     ``values`` are the distinct q-grams in order. Those of rank ``r`` stand at
     ``firsts[r]`` to ``firsts[r + 1]`` of ``owners`` (items) and ``places``.
@@ -87,6 +106,8 @@ class Index:
     owners: np.ndarray
     places: np.ndarray
     present: np.ndarray
+    wholes: np.ndarray
+    offsets: np.ndarray
 
     @staticmethod
     def of(texts: list[str]) -> Index:
@@ -96,6 +117,10 @@ class Index:
             chars, _, _ = normalised([text])
             solid = np.flatnonzero(chars != _SPACE)
             items.append(chars[solid[0] : solid[-1] + 1] if len(solid) else chars[:0])
+        parts = [(number, begin, end) for number, chars in enumerate(items) for begin, end in windows(len(chars))]
+        wholes = np.array([*range(len(items)), *(number for number, _, _ in parts)], np.int64)
+        offsets = np.array([0] * len(items) + [begin for _, begin, _ in parts], np.int64)
+        items += [items[number][begin:end] for number, begin, end in parts]
         sizes = np.array([len(chars) for chars in items], np.int64)
         found = [grams(chars) for chars in items]
         values = np.concatenate(found)
@@ -112,6 +137,8 @@ class Index:
             owners=np.repeat(np.arange(len(items)), [len(x) for x in found])[order],
             places=np.concatenate([np.arange(len(x)) for x in found])[order],
             present=present,
+            wholes=wholes,
+            offsets=offsets,
         )
 
     def least(self) -> np.ndarray:
@@ -196,23 +223,78 @@ def align(
     return edits, np.maximum(first, 0), last
 
 
+def _joined(hits: list[tuple[int, int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The passages that windows of one item make up in one text: begin, most edits, and begin and end in the item.
+
+    ``hits`` are begin, end, edits, and begin and end in the item. Windows
+    that meet in the text and in the item, in the same order, belong together.
+    """
+    chains: list[list[int]] = []
+    for begin, end, edits, first, last in sorted(hits):
+        for chain in reversed(chains):
+            in_text, in_item = chain[1] - begin, chain[4] - first
+            if in_text >= 0 and in_item >= 0 and abs(in_text - in_item) <= chain[2] + edits:
+                if last > chain[4]:
+                    chain[1:] = end, chain[2] + edits, chain[3], last
+                break
+        else:
+            chains.append([begin, end, edits, first, last])
+    return [(begin, edits, first, last) for begin, _, edits, first, last in chains]
+
+
+def _partial(
+    index: Index, chars: np.ndarray, bounds: np.ndarray, hits: dict[tuple[int, int], list[tuple[int, int, int, int, int]]]
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Text, item, begin, end and edits of each passage that the windows in ``hits`` make up."""
+    joined = [(t, i, *passage) for (t, i), own in hits.items() for passage in _joined(own)]
+    for at in range(0, len(joined), CANDIDATES):
+        text, item, begin, most, first, last = np.array(joined[at : at + CANDIDATES], np.int64).T
+        quoted = replace(
+            index, items=[index.items[i][a:b] for i, a, b in zip(item, first, last, strict=True)], sizes=last - first, budgets=most
+        )
+        edits, begin, end = align(quoted, chars, bounds, text, np.arange(len(text)), begin - most)
+        yield from zip(*(x.tolist() for x in (text, item, begin, end, edits)), strict=True)
+
+
 def passages(index: Index, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
     """Text number, item number, begin, end and edits of every benchmark passage, in characters of the text."""
     chars, source, bounds = normalised(texts)
     text, item, start = _bands(index, chars, bounds)
     units = np.cumsum([0, *(len(t.encode("utf-16-le", "surrogatepass")) // 2 for t in texts)])
-    found: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+    parts: dict[tuple[int, int], list[tuple[int, int, int, int, int]]] = {}
+    is_window = index.wholes[item] != item
+
+    def is_covered(n: int) -> bool:
+        """Whether the middle of a window's band lies in a passage of its whole item."""
+        middle = start[n] + index.budgets[item[n]] + index.sizes[item[n]] // 2
+        return any(begin <= middle < end for begin, end, _ in found.get((int(text[n]), int(index.wholes[item[n]])), ()))
+
+    for kind in (False, True):
+        chosen = np.flatnonzero(is_window == kind)
+        if kind:
+            chosen = np.array([n for n in chosen.tolist() if not is_covered(n)], np.int64)
+        for at in range(0, len(chosen), CANDIDATES):
+            part = chosen[at : at + CANDIDATES]
+            aligned = align(index, chars, bounds, text[part], item[part], start[part])
+            for t, i, edits, begin, end in zip(*(x.tolist() for x in (text[part], item[part], *aligned)), strict=True):
+                if edits > index.budgets[i]:
+                    continue
+                whole, offset = int(index.wholes[i]), int(index.offsets[i])
+                spans = found.setdefault((t, whole), [])
+                # Neighbouring bands see the same passage.
+                if any(begin < b and a < end for a, b, _ in spans):
+                    continue
+                if whole == i:
+                    spans.append((begin, end, edits))
+                else:
+                    parts.setdefault((t, whole), []).append((begin, end, edits, offset, offset + int(index.sizes[i])))
+    for t, i, begin, end, edits in _partial(index, chars, bounds, parts):
+        found[t, i].append((begin, end, edits))
     out = []
-    for at in range(0, len(text), CANDIDATES):
-        part = slice(at, at + CANDIDATES)
-        aligned = align(index, chars, bounds, text[part], item[part], start[part])
-        for t, i, edits, begin, end in zip(*(x.tolist() for x in (text[part], item[part], *aligned)), strict=True):
-            spans = found.setdefault((t, i), [])
-            # Neighbouring bands see the same passage.
-            if edits > index.budgets[i] or any(begin < b and a < end for a, b in spans):
-                continue
-            spans.append((begin, end))
-            raw = texts[t].encode("utf-16-le", "surrogatepass")
+    for (t, i), spans in found.items():
+        raw = texts[t].encode("utf-16-le", "surrogatepass") if spans else b""
+        for begin, end, edits in spans:
             points = [
                 len(raw[: 2 * int(source[bounds[t] + place] - units[t] + more)].decode("utf-16-le", "surrogatepass"))
                 for place, more in ((begin, 0), (end - 1, 1))
@@ -240,7 +322,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark passage in a document: doc_id, item_id, start, end and edits.
 
     ``start`` and ``end`` are character positions in the document's text; up
-    to 8 % of an item may be edited. Null and empty texts hold no passage.
+    to 8 % of an item may be edited. An item may also be quoted in part: nine
+    tenths of a short one or 95 characters of a long one are enough. Edits are
+    then those of the quoted part. Null and empty texts hold no passage.
     An item of fewer than eight letters or digits is too short to be found.
     Repeated rows report their passages one by one.
     """

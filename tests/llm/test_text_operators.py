@@ -148,6 +148,30 @@ def test_passages_survive_edits_and_clean_text_has_none(spark):
         assert abs(r.start - docs[r.doc_id][1].index("\n") - 1) <= 3 and 0 < r.edits <= 16
 
 
+def test_partial_quotes_are_one_passage_each(spark):
+    items = [prose(300, 14), prose(301, 400), prose(302, 400)]
+    long = items[1]
+    quotes = [
+        (0, items[0][: len(items[0]) * 9 // 10], 0), (0, items[0][-(len(items[0]) * 9 // 10) :], 0),
+        (1, long[1000:1095], 0), (1, long[500:900] + "qq" + long[900:1400], 2), (2, items[2][:700], 0),
+    ]
+    # Digits beside a quote match none of the items.
+    docs = [
+        (n, f"{prose(400 + n, 60)} {'7' * 20}\n{quote}\n{'7' * 20} {prose(500 + n, 60)}", "en", "a")
+        for n, (_, quote, _) in enumerate(quotes)
+    ]
+    docs.append((9, prose(600, 3000), "en", "a"))
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = decontamination.find_passages(table(spark, docs), bench).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(n, item) for n, (item, _, _) in enumerate(quotes)]
+    for r, (_, quote, edits) in zip(found, quotes, strict=True):
+        # A passage ends with its last whole window, or its item, which may reach beyond the quote by the edits it is allowed.
+        begin = docs[r.doc_id][1].index("\n") + 1
+        assert begin - 7 <= r.start <= begin + 36 and begin + len(quote) - 36 <= r.end <= begin + len(quote) + 7
+        assert edits <= r.edits <= edits + 10
+    assert [r.doc_id for r in decontamination.without_benchmark(table(spark, docs), bench).collect()] == [9]
+
+
 def test_secrets_are_found_and_redacted(spark):
     key = hashlib.sha1(b"made up for this test").hexdigest()  # no real credential
     text = f'Before it. token = "{key}" and Donaudampfschifffahrt then 4111111111111111 end'
