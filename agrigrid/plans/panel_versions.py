@@ -35,12 +35,13 @@ from agrigrid.sources.workspace import job_dir
 
 #: The arrival day that stands for everything received before the first increment.
 BASE = date(1970, 1, 1)
-VERSIONS = (
+PANEL_ROW = (
     "parcel_id string, date date, mill_id string, crop_type string, sowing_date date, area_hectares double, "
     "ndvi_value double, temperature_c double, rainfall_mm double, sensor_status string, is_bad_sensor boolean, "
     "missing_reading boolean, source_rows int, was_duplicate_key boolean, had_bad_sensor boolean, had_invalid_ndvi boolean, "
-    f"had_invalid_temperature boolean, had_invalid_rainfall boolean, area_invalid boolean, {ARRIVAL} date"
+    "had_invalid_temperature boolean, had_invalid_rainfall boolean, area_invalid boolean"
 )
+VERSIONS = f"{PANEL_ROW}, {ARRIVAL} date"
 
 
 def running_daily(states: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ again. The current register and the validity intervals of its history follow
 from the records when they are read, so a late record finds its place too.
 
 The stored panel works the same way: a refresh appends the rows of parcels
-whose record is new or differs from the one their rows were built with.
+whose record is new or differs from the one their rows were built with, and the
+rows of parcel-days and calendar days that further readings change.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrigrid.operators.panel import calendar_bounds
+from agrigrid.plans.incremental import KEYS, days_to_rewrite
+from agrigrid.plans.panel_versions import PANEL_ROW
 from agrigrid.plans.parcels import (
     PANEL_COLUMNS,
     REGISTER_ATTRIBUTES,
@@ -23,6 +26,7 @@ from agrigrid.plans.parcels import (
     clean_metadata,
     clean_readings,
     daily_readings,
+    observed_days,
     panel_from,
     require_unique_keys,
 )
@@ -34,6 +38,7 @@ from agrigrid.sources.workspace import job_dir
 RECORD = "parcel_id string, mill_id string, crop_type string, sowing_date date, area_hectares double, area_invalid boolean"
 RECORD_COLUMNS = ("parcel_id", *REGISTER_ATTRIBUTES)
 CHANGE = f"{RECORD}, update_id long, updated_at timestamp"
+READINGS = "parcel_id string, date date, n long, digest long"
 CHANGE_COLUMNS = (*RECORD_COLUMNS, "update_id", "updated_at")
 
 
@@ -76,36 +81,63 @@ class RegisterStore:
 
 @dataclass(frozen=True)
 class PanelByRecord:
-    """Panel ``rows`` and the ``records`` they were built with, both partitioned by refresh."""
+    """Panel ``rows``, and the ``records`` and ``readings`` they were built with, in one folder for each refresh.
+
+    ``readings`` holds the number and a digest of each parcel-day's readings.
+    ``done`` names the refreshes that are complete; it is written last, and
+    what a stopped refresh left is neither read nor kept.
+    """
 
     spark: SparkSession
     root: str
 
+    def last(self) -> int:
+        """The last complete refresh, or -1."""
+        last = stored_table(self.spark, f"{self.root}/done", "id long, refresh long").agg(F.max("refresh")).first()[0]
+        return -1 if last is None else last
+
+    def _newest(self, name: str, schema: str, *keys: str) -> DataFrame:
+        """The newest row of each key in table ``name``."""
+        stored = stored_table(self.spark, f"{self.root}/{name}", f"{schema}, refresh long").where(F.col("refresh") <= self.last())
+        newest = Window.partitionBy(*keys).orderBy(F.desc("refresh"))
+        return stored.withColumn("age", F.row_number().over(newest)).where("age = 1").drop("age")
+
     def records(self) -> DataFrame:
-        """The record behind each parcel's valid rows, and the refresh that wrote them."""
-        newest = F.max(F.struct("refresh", *REGISTER_ATTRIBUTES)).alias("r")
-        stored = stored_table(self.spark, f"{self.root}/records", f"{RECORD}, refresh long")
-        return stored.groupBy("parcel_id").agg(newest).select("parcel_id", "r.*")
+        """The record behind each parcel's valid rows, and the refresh that stored it."""
+        return self._newest("records", RECORD, "parcel_id")
 
     def refresh(self, raw_readings: DataFrame, register: DataFrame) -> None:
-        """Write the rows of parcels that are new in ``register`` or differ from their stored record.
+        """Write the rows that a changed record, further readings or a longer calendar change.
 
-        The readings are taken to be those of the refreshes before. The
-        records are written last; until then readers keep to the old rows.
+        Readings may be added between refreshes, however late; none may vanish.
         """
-        known = self.records()
-        last = known.agg(F.max("refresh")).first()[0]
-        number = F.lit(0 if last is None else last + 1).cast("long")
-        changed = register.select(*RECORD_COLUMNS).subtract(known.select(*RECORD_COLUMNS))
+        number = self.last() + 1
+        write = lambda rows, name: write_parquet(rows, f"{self.root}/{name}/refresh={number}")
         clean = clean_readings(raw_readings)
+        changed = register.select(*RECORD_COLUMNS).subtract(self.records().select(*RECORD_COLUMNS))
+        known = self._newest("readings", READINGS, *KEYS).drop("refresh")
+        dated = clean.where(F.col("date").isNotNull())
+        now = dated.groupBy(*KEYS).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*clean.columns)).alias("digest"))
+        write(now.subtract(known), "readings")
+        touched = self.spark.read.parquet(f"{self.root}/readings/refresh={number}").select(*KEYS)
         theirs = clean.join(changed.select("parcel_id"), "parcel_id", "left_semi")
-        rows = panel_from(daily_readings(theirs), changed, bounds=calendar_bounds(clean, "date"))
-        write_parquet(rows.withColumn("refresh", number), f"{self.root}/rows", partition_by=("refresh",))
-        write_parquet(changed.withColumn("refresh", number), f"{self.root}/records", partition_by=("refresh",))
+        rows = panel_from(daily_readings(theirs), changed, bounds=calendar_bounds(clean, "date")).select(*PANEL_COLUMNS)
+        old, new = (tuple(days.agg(F.min("date"), F.max("date")).first()) for days in (known, touched))
+        if old[0] is not None and new[0] is not None:
+            same = register.join(changed.select("parcel_id"), "parcel_id", "left_anti")
+            within = F.col("date").between(*old)
+            again = daily_readings(dated.where(within).join(touched, list(KEYS), "left_semi"))
+            rows = rows.unionByName(observed_days(again, same).select(*PANEL_COLUMNS))
+            added = days_to_rewrite([], old, new)
+            if added:
+                days = F.array(*[F.lit(day) for day in added])
+                rows = rows.unionByName(panel_from(daily_readings(dated.where(~within)), same, days=days).select(*PANEL_COLUMNS))
+        write(rows, "rows")
+        write(changed, "records")
+        write(self.spark.range(1), "done")
 
     def panel(self) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.root}/rows")
-        return rows.join(self.records().select("parcel_id", "refresh"), ["parcel_id", "refresh"]).select(*PANEL_COLUMNS)
+        return self._newest("rows", PANEL_ROW, *KEYS).select(*PANEL_COLUMNS)
 
 
 # ---------------------------------------------------------------- queries over raw tables

@@ -63,6 +63,28 @@ def test_refresh_writes_changed_parcels_only(spark):
     assert spark_rows(panel.panel()) == spark_rows(want)
 
 
+def test_refresh_takes_in_further_readings(spark):
+    store = _store(spark)
+    schema = (
+        "parcel_id string, date string, ndvi_value string, temperature_c string, rainfall_mm string, "
+        "sensor_status string, received_at timestamp"
+    )
+    panel = PanelByRecord(spark, f"{store.root}/panel")
+    panel.refresh(spark.createDataFrame(READINGS, schema), store.base())
+    store.add_log(spark.createDataFrame(FIRST, CHANGE))
+    # A repeated day, a gap that fills late, days before and after the calendar, and one of an unknown parcel.
+    further = [("P2", "2026-03-01", "0.7"), ("P2", "2026-03-02", "0.3"), ("P2", "2026-02-27", "0.2"), ("P1", "2026-03-05", "0.4"), ("P9", "2026-03-06", "0.1")]
+    readings = spark.createDataFrame(READINGS + [(*r, "21", "1", "ok", _at(2)) for r in further], schema)
+    panel.refresh(readings, store.current())
+    want = spark_rows(panel_from(daily_readings(clean_readings(readings)), store.current()))
+    assert spark_rows(panel.panel()) == want and len(want) == 3 * 8
+    written = spark.read.parquet(f"{panel.root}/rows").where("refresh = 1 and parcel_id = 'P2'")
+    assert written.count() == 2 + 5
+    panel.refresh(readings, store.current())
+    assert spark.read.parquet(f"{panel.root}/rows").where("refresh = 2").isEmpty()
+    assert spark_rows(panel.panel()) == want
+
+
 def test_drift_names_changed_fields(spark):
     store = _store(spark)
     store.add_log(spark.createDataFrame(FIRST + SECOND, CHANGE))
