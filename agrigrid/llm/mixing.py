@@ -69,6 +69,10 @@ def plan(sized: DataFrame, weights: Sequence[float], share: float, epochs: float
     targets = fill(sizes, [weights[i % len(weights)] for i in range(len(sources))], share * sum(sizes), epochs)
     whole = [int(target // size) if size else 0 for target, size in zip(targets, sizes, strict=True)]
     extra = [round(target - n * size) for target, n, size in zip(targets, whole, sizes, strict=True)]
+    # A rest that rounds up to the whole source is one more repetition.
+    again = [bool(size) and rest == size for rest, size in zip(extra, sizes, strict=True)]
+    whole = [n + more for n, more in zip(whole, again, strict=True)]
+    extra = [0 if more else rest for rest, more in zip(extra, again, strict=True)]
     wanted = spark.createDataFrame(
         list(zip(sources, map(int, sizes), targets, whole, extra, strict=True)),
         "source string, source_size long, target double, whole int, extra long",

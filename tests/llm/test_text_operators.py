@@ -231,6 +231,14 @@ def test_water_filling_and_mix(spark):
     assert mixed == sum(r.taken for r in rows)
 
 
+def test_target_just_below_a_whole_source_takes_all_of_it(spark):
+    docs = table(spark, [(n, "river stone garden winter carry", "en", f"s{n % 2}") for n in range(4)])
+    taken = {n: 0 for n in range(2)}
+    for r in mixing.mix_counts(docs, weights=(9.7, 10.3), share=1.0).collect():
+        taken[r.doc_id % 2] += r.taken
+    assert taken == {0: 10, 1: 10}
+
+
 def test_token_counts_equal_the_tokenizer_and_reuse_the_cache(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = open(path, encoding="utf-8").read()
