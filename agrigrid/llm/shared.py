@@ -42,6 +42,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, most_hot: int = 1000) -> DataFrame:
+    """Give each of ``rows`` the columns of its group; ``groups`` has one row per ``key`` and counts its rows in ``size``.
+
+    A group with over 1 / ``most_hot`` of all rows would burden one task of a
+    shuffle. There are fewer than ``most_hot`` of them at any input size, so
+    they are broadcast, and only the rows of the other groups are shuffled.
+    Keys are never null.
+    """
+    limit = groups.agg(F.sum(size).alias("rows")).select(F.col("rows") / most_hot).scalar()
+    hot = F.col(size) > limit
+    own = groups.withColumnRenamed(key, "__key")
+    marked = rows.join(F.broadcast(own.where(hot)), F.col(key) == F.col("__key"), "left")
+    found = F.col("__key").isNotNull()
+    rest = marked.where(~found).select(*rows.columns).join(groups.where(~hot), key)
+    return marked.where(found).drop("__key").unionByName(rest)
+
+
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number from 0 to ``folds - 1``; rows without a key are in fold -1."""
     return F.coalesce(F.crc32(key.cast("string")) % folds, F.lit(-1))
