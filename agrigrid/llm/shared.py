@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,6 +43,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept as a new table in the shared checkpoint folder; smaller than a checkpoint."""
+    folder = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str, most_hot: int = 1000) -> DataFrame:
     """Give each of ``rows`` the columns of its group; ``groups`` has one row per ``key`` and counts its rows in ``size``.
 

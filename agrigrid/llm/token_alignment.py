@@ -6,17 +6,18 @@ byte offsets of the other. Where several tokens share a character, their
 decoded bytes say where each one ends. The places where tokens of both end cut
 a text into groups, the smallest stretches that both cover with whole tokens.
 
-No token of either kind spans the gap between two words, so each distinct word
-is encoded once by a worker, and texts are put together from their words.
+No token of either kind spans the gap between two words, so a worker encodes
+each distinct word once, many at a time, and puts texts together from them.
 """
 
 from __future__ import annotations
 
+import gc
 import os
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 
 from agrigrid.llm import shared
 
-#: Distinct words that one worker remembers before it starts afresh, and the longest word it remembers.
-REMEMBERED_WORDS, LONGEST_REMEMBERED = 200_000, 64
+#: Once a worker has met this many more distinct words, it forgets those not met since the last time.
+REMEMBERED_WORDS = 150_000
 #: Before a space that follows a letter, number or sign, if more than spaces follows.
 _WORD_LIMIT = re.compile(r"(?<=\S)(?= +[^ ])")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -44,20 +45,16 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
 
-@dataclass(frozen=True, slots=True)
-class Aligned:
-    """Tokens of a stretch of text and its groups, as text, by length in bytes and by the two tokens that end each."""
+#: A word's tokens of A and of B, its groups as text, and for each group its bytes and the tokens that end it; None without tokens.
+Aligned = tuple[int, int, str, bytes] | None
 
-    n_a: int
-    n_b: int
-    groups: str
-    sizes: bytes
-    last_a: bytes
-    last_b: bytes
+
+def _flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
 
 
 class Aligner:
-    """Both tokenizers, and what they made of the words seen so far."""
+    """Both tokenizers, and what they made of the words met lately."""
 
     def __init__(self, byte_definition: str, piece_model: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core already
@@ -68,79 +65,98 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_proto=piece_model)
         alphabet = byte_alphabet()
-        size = max(self._a.get_vocab().values()) + 1
-        names = [self._a.id_to_token(i) or "" for i in range(size)]
+        names = [self._a.id_to_token(i) or "" for i in range(max(self._a.get_vocab().values()) + 1)]
         self._bytes_a = [bytes(alphabet[c] for c in name) if alphabet.keys() >= set(name) else name.encode() for name in names]
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
         self._bytes_b = [
             bytes([int(_BYTE.fullmatch(piece)[1], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(pieces)
         ]
+        self._sizes_a, self._sizes_b = (np.array([len(part) for part in own]) for own in (self._bytes_a, self._bytes_b))
+        # How an id is written within a group and at its end: A's first, then B's.
+        most = max(len(names), len(pieces))
+        self._written = np.array([f"{i}{mark}" for mark in ",|,;" for i in range(most)], object).reshape(4, most)
         # A piece with a space after other characters could span two words.
         self._splits_words = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._known: dict[str, Aligned | None] = {}
-
-    def _ends_a(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids and the byte at which each token ends, from character offsets."""
-        done = self._a.encode(text, add_special_tokens=False)
-        ids, spans = done.ids, done.offsets
-        edges = range(len(text) + 1) if text.isascii() else np.cumsum([0, *(len(c.encode("utf-8", "surrogatepass")) for c in text)]).tolist()
-        ends, at = [], 0
-        for token, (_, end), (following, _) in zip(ids, spans, [*spans[1:], (len(text), 0)], strict=True):
-            at = at + len(self._bytes_a[token]) if following < end else edges[end]
-            ends.append(at)
-        return ids, ends
-
-    def _ends_b(self, text: str) -> tuple[list[int], list[int]]:
-        """The same from byte offsets; the model adds the space that ``text`` begins with."""
-        pieces = self._b.encode(text[1:], return_type="proto").pieces
-        ids, ends, at = [], [], 0
-        for piece in pieces:
-            # All but the last of the bytes that make up a character have an empty span.
-            at = piece.end + 1 if piece.end > piece.begin else at + len(self._bytes_b[piece.id])
-            ids.append(piece.id)
-            ends.append(at)
-        return ids, ends
-
-    def _align(self, text: str) -> Aligned | None:
-        """Align a stretch that begins with a space; None if a tokenizer does not give its bytes back."""
-        a, ends_a = self._ends_a(text)
-        b, ends_b = self._ends_b(text)
-        plain = text.encode("utf-8", "surrogatepass")
-        if b"".join([self._bytes_a[i] for i in a]) != plain or b"".join([self._bytes_b[i] for i in b]) != plain:
-            return None
-        place_b = {end: n for n, end in enumerate(ends_b, 1)}
-        groups, sizes, last_a, last_b = [], [], [], []
-        from_a = from_b = begin = 0
-        for to_a, end in enumerate(ends_a, 1):
-            to_b = place_b.get(end)
-            if to_b:
-                groups.append(f"{','.join(map(str, a[from_a:to_a]))}|{','.join(map(str, b[from_b:to_b]))}")
-                sizes.append(end - begin)
-                last_a.append(a[to_a - 1])
-                last_b.append(b[to_b - 1])
-                from_a, from_b, begin = to_a, to_b, end
-        return Aligned(len(a), len(b), ";".join(groups), *(np.array(part, np.int32).tobytes() for part in (sizes, last_a, last_b)))
-
-    def words(self, text: str) -> list[Aligned] | None:
-        """Both tokenizers on a space and ``text``, word by word; None if the text is empty or does not come back."""
-        if not text:
-            return None
-        known = self._known
-        words = _WORD_LIMIT.split(" " + text) if self._splits_words else [" " + text]
-        parts = []
-        for word in words:
-            part = known.get(word, known)
-            if part is known:
-                part = self._align(word)
-                if len(word) <= LONGEST_REMEMBERED:
-                    if len(known) >= REMEMBERED_WORDS:
-                        known.clear()
-                    known[word] = part
-            if part is None:
-                return None
-            parts.append(part)
-        return parts
+        self._recent: dict[str, Aligned] = {}
+        self._older: dict[str, Aligned] = {}
+
+    def _comes_back(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
+        """Whether the tokens' bytes are those of the words."""
+        def same(plain: bytes, one: Iterable[int], other: Iterable[int]) -> bool:
+            return b"".join([self._bytes_a[i] for i in one]) == plain == b"".join([self._bytes_b[i] for i in other])
+
+        if same("".join(words).encode(), chain.from_iterable(a), chain.from_iterable(b)):
+            return [True] * len(words)
+        return [same(word.encode(), one, other) for word, one, other in zip(words, a, b, strict=True)]
+
+    def _encode(self, words: list[str]) -> Iterator[Aligned]:
+        """Align words that each begin with a space."""
+        done_a = self._a.encode_batch(words, add_special_tokens=False)
+        # The model adds the first space itself.
+        done_b = self._b.encode([word[1:] for word in words], return_type="offset_mapping", return_bytes=True, num_threads=1)
+        good = self._comes_back(words, [done.ids for done in done_a], [done["ids"] for done in done_b])
+        results: Iterator[Aligned] = iter(())
+        if any(good):
+            results = self._align(
+                [word for word, fine in zip(words, good, strict=True) if fine],
+                [done for done, fine in zip(done_a, good, strict=True) if fine],
+                [done for done, fine in zip(done_b, good, strict=True) if fine],
+            )
+        return (next(results) if fine else None for fine in good)
+
+    def _align(self, words: list[str], done_a: list, done_b: list) -> Iterator[Aligned]:
+        ids_a, ids_b = _flat([done.ids for done in done_a]), _flat([done["ids"] for done in done_b])
+        counts_a, counts_b = [len(done.ids) for done in done_a], [len(done["ids"]) for done in done_b]
+        text = np.frombuffer("".join(words).encode(), np.uint8)
+        # Bytes at which characters begin, and words, counted in characters and in bytes.
+        edges = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))
+        starts = np.cumsum([0, *map(len, words)])
+        # Where tokens share a character, only their bytes tell where each ends.
+        spans = _flat(list(chain.from_iterable(done.offsets for done in done_a))).reshape(-1, 2) + np.repeat(starts[:-1], counts_a)[:, None]
+        alone = np.append(spans[1:, 0] >= spans[:-1, 1], True)
+        ends_a = np.where(alone, edges[spans[:, 1]], np.cumsum(self._sizes_a[ids_a]))
+        # All but the last of the bytes that make up a character have an empty span.
+        spans = _flat(list(chain.from_iterable(done["offsets"] for done in done_b))).reshape(-1, 2)
+        ends_b = np.where(
+            spans[:, 1] > spans[:, 0], np.repeat(edges[starts[:-1]] + 1, counts_b) + spans[:, 1], np.cumsum(self._sizes_b[ids_b])
+        )
+        cuts, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        per_group = np.stack([np.diff(cuts, prepend=0), ids_a[last_a], ids_b[last_b]], axis=1).astype(np.int32)
+        # Tokens by group, in each A's before B's.
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        closes_a, closes_b = np.zeros(len(ids_a), np.int64), np.full(len(ids_b), 2)
+        closes_a[last_a], closes_b[last_b] = 1, 3
+        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
+        written = self._written[np.concatenate([closes_a, closes_b])[order], np.concatenate([ids_a, ids_b])[order]].tolist()
+        groups = np.searchsorted(cuts, edges[starts[1:]], "right").tolist()
+        token = group = 0
+        for n_a, n_b, to_group in zip(counts_a, counts_b, groups, strict=True):
+            yield n_a, n_b, "".join(written[token : token + n_a + n_b]), per_group[group:to_group].tobytes()
+            token, group = token + n_a + n_b, to_group
+
+    def align(self, texts: list[str]) -> list[list[Aligned]]:
+        """Both tokenizers on a space and each text, word by word; no words if the text is empty or does not come back."""
+        split = [_WORD_LIMIT.split(" " + text) if self._splits_words else [" " + text] for text in texts]
+        wanted = dict.fromkeys(chain.from_iterable(split))
+        recent, older = self._recent, self._older
+        new = []
+        for word in wanted:
+            if word not in recent:
+                if word in older:
+                    recent[word] = older[word]
+                else:
+                    new.append(word)
+        # Many small tuples and no reference cycles: the collector would only walk through them again and again.
+        gc.disable()
+        try:
+            recent.update(zip(new, self._encode(new), strict=True))
+        finally:
+            gc.enable()
+        found = [[] if not text or None in (parts := [recent[word] for word in words]) else parts for text, words in zip(texts, split, strict=True)]
+        if len(recent) > REMEMBERED_WORDS:
+            self._recent, self._older = {}, recent
+        return found
 
 
 @cache
@@ -149,10 +165,6 @@ def _aligner(byte_definition: str, piece_model: bytes) -> Aligner:
     return Aligner(byte_definition, piece_model)
 
 
-def _numbers(texts: list[list[Aligned]], field: str) -> np.ndarray:
-    return np.frombuffer(b"".join([getattr(word, field) for words in texts for word in words]), np.int32)
-
-
 def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """One row per document: doc_id, n_a, n_b, groups, ends and links.
 
@@ -172,21 +184,19 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataF
         for batch in batches:
             done = 0
             for part in shared.chunks(batch.column("text").to_pylist()):
-                texts = [aligner.words(text) or [] for text in part]
-                sizes = _numbers(texts, "sizes").astype(np.int64)
-                counts = [sum(len(word.sizes) for word in words) // 4 for words in texts]
+                texts = aligner.align(part)
+                per_group = np.frombuffer(b"".join([word[3] for words in texts for word in words]), np.int32).reshape(-1, 3)
+                counts = [sum(len(word[3]) for word in words) // 12 for words in texts]
                 bounds = np.concatenate([[0], np.cumsum(counts)])
-                total = np.concatenate([[0], np.cumsum(sizes)])
+                total = np.concatenate([[0], np.cumsum(per_group[:, 0], dtype=np.int64)])
                 ends = total[1:] - np.repeat(total[bounds[:-1]], counts)
-                links = pa.StructArray.from_arrays(
-                    [pa.array(_numbers(texts, "last_a")), pa.array(_numbers(texts, "last_b"))], names=["a", "b"]
-                )
+                links = pa.StructArray.from_arrays([pa.array(per_group[:, 1]), pa.array(per_group[:, 2])], names=["a", "b"])
                 offsets = pa.array(bounds.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(done, len(part)),
-                    pa.array([sum(word.n_a for word in words) for words in texts], pa.int64()),
-                    pa.array([sum(word.n_b for word in words) for words in texts], pa.int64()),
-                    pa.array([";".join([word.groups for word in words]) for words in texts], pa.string()),
+                    pa.array([sum(word[0] for word in words) for words in texts], pa.int64()),
+                    pa.array([sum(word[1] for word in words) for words in texts], pa.int64()),
+                    pa.array(["".join([word[2] for word in words])[:-1] for words in texts], pa.string()),
                     pa.ListArray.from_arrays(offsets, pa.array(ends)),
                     pa.ListArray.from_arrays(offsets, links),
                 ], names=["doc_id", "n_a", "n_b", "groups", "ends", "links"])
@@ -214,13 +224,14 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
     most frequent one of their B token), count_sum (the sum of the links'
     counts in the corpus) and the SHA-256 of ``groups``, empty without tokens.
     """
-    # The counts are few enough to be broadcast, as count_links says.
-    counts = F.broadcast(shared.checkpointed(count_links(aligned)))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     own = ["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256"]
-    rows = aligned.select(
+    # Written once, as encoding is what costs time.
+    rows = shared.written(aligned.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", F.size("ends").cast("long").alias("n_groups"), digest, "links"
-    )
+    ))
+    # The counts are few enough to be broadcast, as count_links says.
+    counts = F.broadcast(count_links(rows))
     each = rows.select(*own, F.explode_outer("links").alias("link")).select(*own, "link.a", "link.b")
     return each.join(counts, ["a", "b"], "left").groupBy(*own).agg(
         F.count("links").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("links"), F.lit(0)).alias("count_sum")
