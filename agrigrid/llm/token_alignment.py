@@ -12,23 +12,25 @@ each distinct word once, many at a time, and puts texts together from them.
 
 from __future__ import annotations
 
-import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrigrid.llm import shared
 
-#: Once a worker has met this many more distinct words, it forgets those not met since the last time.
-REMEMBERED_WORDS = 150_000
+#: A worker that knows this many distinct words forgets those that it has met just once.
+REMEMBERED_WORDS = 200_000
+#: Words that are encoded in one go, and how many of them as one text, which is faster than each alone or all together.
+AT_ONCE, PER_TEXT = 4096, 16
 #: Before a space that follows a letter, number or sign, if more than spaces follows.
 _WORD_LIMIT = re.compile(r"(?<=\S)(?= +[^ ])")
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
@@ -45,12 +47,47 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
 
-#: A word's tokens of A and of B, its groups as text, and for each group its bytes and the tokens that end it; None without tokens.
-Aligned = tuple[int, int, str, bytes] | None
+def _flat(lists: Iterable[Iterable[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64)
+def _ragged(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The places ``begins[i]`` to ``begins[i] + counts[i]`` of all i, one after another."""
+    done = np.cumsum(counts) - counts
+    return np.repeat(begins - done, counts) + np.arange(counts.sum())
+
+
+@dataclass
+class Words:
+    """What both tokenizers made of some words, one after another.
+
+    Per word: the tokens of each tokenizer, the groups, as text and as a
+    number, which is -1 if the word does not come back. Per group: its bytes
+    and the two tokens that end it.
+    """
+
+    tokens: np.ndarray
+    groups: np.ndarray
+    text: list[str]
+    cuts: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list[Words]) -> Words:
+        return cls(
+            np.concatenate([part.tokens for part in parts]), np.concatenate([part.groups for part in parts]),
+            list(chain.from_iterable(part.text for part in parts)), np.concatenate([part.cuts for part in parts]),
+        )
+
+    def pick(self, which: np.ndarray) -> Words:
+        counts = np.maximum(self.groups, 0)
+        begins = np.cumsum(counts) - counts
+        return Words(
+            self.tokens[which], self.groups[which], [self.text[i] for i in which.tolist()], self.cuts[_ragged(begins[which], counts[which])]
+        )
+
+
+NO_WORDS = Words(np.zeros((0, 2), np.int64), np.zeros(0, np.int64), [], np.zeros((0, 3), np.int64))
+LOST_WORD = Words(np.zeros((1, 2), np.int64), np.full(1, -1), [""], np.zeros((0, 3), np.int64))
 
 
 class Aligner:
@@ -78,85 +115,73 @@ class Aligner:
         self._written = np.array([f"{i}{mark}" for mark in ",|,;" for i in range(most)], object).reshape(4, most)
         # A piece with a space after other characters could span two words.
         self._splits_words = not any("▁" in piece.lstrip("▁") for piece in pieces)
-        self._recent: dict[str, Aligned] = {}
-        self._older: dict[str, Aligned] = {}
-
-    def _comes_back(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> list[bool]:
-        """Whether the tokens' bytes are those of the words."""
-        def same(plain: bytes, one: Iterable[int], other: Iterable[int]) -> bool:
-            return b"".join([self._bytes_a[i] for i in one]) == plain == b"".join([self._bytes_b[i] for i in other])
+        self._number: dict[str, int] = {}
+        self._known, self._met = NO_WORDS, np.zeros(0, np.int64)
 
-        if same("".join(words).encode(), chain.from_iterable(a), chain.from_iterable(b)):
-            return [True] * len(words)
-        return [same(word.encode(), one, other) for word, one, other in zip(words, a, b, strict=True)]
-
-    def _encode(self, words: list[str]) -> Iterator[Aligned]:
+    def _encode(self, words: list[str]) -> Words:
         """Align words that each begin with a space."""
-        done_a = self._a.encode_batch(words, add_special_tokens=False)
+        texts = ["".join(words[i : i + PER_TEXT]) for i in range(0, len(words), PER_TEXT)]
+        done_a = self._a.encode_batch(texts, add_special_tokens=False)
         # The model adds the first space itself.
-        done_b = self._b.encode([word[1:] for word in words], return_type="offset_mapping", return_bytes=True, num_threads=1)
-        good = self._comes_back(words, [done.ids for done in done_a], [done["ids"] for done in done_b])
-        results: Iterator[Aligned] = iter(())
-        if any(good):
-            results = self._align(
-                [word for word, fine in zip(words, good, strict=True) if fine],
-                [done for done, fine in zip(done_a, good, strict=True) if fine],
-                [done for done, fine in zip(done_b, good, strict=True) if fine],
-            )
-        return (next(results) if fine else None for fine in good)
-
-    def _align(self, words: list[str], done_a: list, done_b: list) -> Iterator[Aligned]:
+        done_b = self._b.encode([text[1:] for text in texts], return_type="offset_mapping", return_bytes=True, num_threads=1)
         ids_a, ids_b = _flat([done.ids for done in done_a]), _flat([done["ids"] for done in done_b])
-        counts_a, counts_b = [len(done.ids) for done in done_a], [len(done["ids"]) for done in done_b]
-        text = np.frombuffer("".join(words).encode(), np.uint8)
-        # Bytes at which characters begin, and words, counted in characters and in bytes.
-        edges = np.append(np.flatnonzero(text & 0xC0 != 0x80), len(text))
-        starts = np.cumsum([0, *map(len, words)])
+        plain = "".join(texts).encode()
+        if not all(b"".join(map(own.__getitem__, ids.tolist())) == plain for own, ids in ((self._bytes_a, ids_a), (self._bytes_b, ids_b))):
+            half = len(words) // 2
+            return Words.joined([self._encode(words[:half]), self._encode(words[half:])]) if half else LOST_WORD
+        # Bytes at which characters begin, then those at which words end.
+        edges = np.append(np.flatnonzero(np.frombuffer(plain, np.uint8) & 0xC0 != 0x80), len(plain))
+        limits = edges[np.cumsum([*map(len, words)])]
         # Where tokens share a character, only their bytes tell where each ends.
-        spans = _flat(list(chain.from_iterable(done.offsets for done in done_a))).reshape(-1, 2) + np.repeat(starts[:-1], counts_a)[:, None]
+        starts = np.cumsum([0, *map(len, texts[:-1])])
+        spans = _flat(chain.from_iterable(done.offsets for done in done_a)).reshape(-1, 2) + np.repeat(starts, [len(done.ids) for done in done_a])[:, None]
         alone = np.append(spans[1:, 0] >= spans[:-1, 1], True)
         ends_a = np.where(alone, edges[spans[:, 1]], np.cumsum(self._sizes_a[ids_a]))
         # All but the last of the bytes that make up a character have an empty span.
-        spans = _flat(list(chain.from_iterable(done["offsets"] for done in done_b))).reshape(-1, 2)
-        ends_b = np.where(
-            spans[:, 1] > spans[:, 0], np.repeat(edges[starts[:-1]] + 1, counts_b) + spans[:, 1], np.cumsum(self._sizes_b[ids_b])
-        )
+        spans = _flat(chain.from_iterable(done["offsets"] for done in done_b)).reshape(-1, 2)
+        behind = np.repeat(edges[starts] + 1, [len(done["ids"]) for done in done_b])
+        ends_b = np.where(spans[:, 1] > spans[:, 0], spans[:, 1] + behind, np.cumsum(self._sizes_b[ids_b]))
         cuts, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-        per_group = np.stack([np.diff(cuts, prepend=0), ids_a[last_a], ids_b[last_b]], axis=1).astype(np.int32)
-        # Tokens by group, in each A's before B's.
-        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
-        closes_a, closes_b = np.zeros(len(ids_a), np.int64), np.full(len(ids_b), 2)
-        closes_a[last_a], closes_b[last_b] = 1, 3
-        order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        written = self._written[np.concatenate([closes_a, closes_b])[order], np.concatenate([ids_a, ids_b])[order]].tolist()
-        groups = np.searchsorted(cuts, edges[starts[1:]], "right").tolist()
-        token = group = 0
-        for n_a, n_b, to_group in zip(counts_a, counts_b, groups, strict=True):
-            yield n_a, n_b, "".join(written[token : token + n_a + n_b]), per_group[group:to_group].tobytes()
-            token, group = token + n_a + n_b, to_group
-
-    def align(self, texts: list[str]) -> list[list[Aligned]]:
-        """Both tokenizers on a space and each text, word by word; no words if the text is empty or does not come back."""
-        split = [_WORD_LIMIT.split(" " + text) if self._splits_words else [" " + text] for text in texts]
-        wanted = dict.fromkeys(chain.from_iterable(split))
-        recent, older = self._recent, self._older
-        new = []
-        for word in wanted:
-            if word not in recent:
-                if word in older:
-                    recent[word] = older[word]
-                else:
-                    new.append(word)
-        # Many small tuples and no reference cycles: the collector would only walk through them again and again.
-        gc.disable()
-        try:
-            recent.update(zip(new, self._encode(new), strict=True))
-        finally:
-            gc.enable()
-        found = [[] if not text or None in (parts := [recent[word] for word in words]) else parts for text, words in zip(texts, split, strict=True)]
-        if len(recent) > REMEMBERED_WORDS:
-            self._recent, self._older = {}, recent
-        return found
+        # Each group has its tokens of A, then those of B; the last of each is written with another mark.
+        marks_a, marks_b = np.zeros(len(ids_a), np.int64), np.full(len(ids_b), 2)
+        marks_a[last_a], marks_b[last_b] = 1, 3
+        order = np.empty(len(ids_a) + len(ids_b), np.int64)
+        order[np.arange(len(ids_a)) + np.repeat(np.append(0, last_b[:-1] + 1), np.diff(last_a, prepend=-1))] = np.arange(len(ids_a))
+        order[np.arange(len(ids_b)) + np.repeat(last_a + 1, np.diff(last_b, prepend=-1))] = np.arange(len(ids_a), len(order))
+        written = self._written[np.append(marks_a, marks_b)[order], np.append(ids_a, ids_b)[order]].tolist()
+        upto_a, upto_b, upto = (np.searchsorted(own, limits, "right") for own in (ends_a, ends_b, cuts))
+        bounds = [0, *(upto_a + upto_b).tolist()]
+        return Words(
+            np.stack([np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)], axis=1), np.diff(upto, prepend=0),
+            ["".join(written[a:b]) for a, b in pairwise(bounds)],
+            np.stack([np.diff(cuts, prepend=0), ids_a[last_a], ids_b[last_b]], axis=1),
+        )
+
+    def align(self, texts: list[str]) -> tuple[Words, np.ndarray]:
+        """All words of a space and each text, and how many there are for each text: none if it is empty or does not come back."""
+        split = [(_WORD_LIMIT.split(" " + text) if self._splits_words else [" " + text]) if text else [] for text in texts]
+        if len(self._number) > REMEMBERED_WORDS:
+            keep = np.flatnonzero(self._met > 1)
+            words = list(self._number)
+            self._number = {words[i]: n for n, i in enumerate(keep.tolist())}
+            self._known, self._met = self._known.pick(keep), np.zeros(len(keep), np.int64)
+        number = self._number
+        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in number]
+        if new:
+            # White space at the end of a text would run into the next word.
+            new, closing = [word for word in new if not word[-1].isspace()], [word for word in new if word[-1].isspace()]
+            parts = [*(new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)), *([word] for word in closing)]
+            new += closing
+            number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
+            self._known = Words.joined([self._known, *map(self._encode, parts)])
+        which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+        self._met = np.bincount(which, minlength=len(number)) + np.append(self._met, np.zeros(len(new), np.int64))
+        counts = np.array([len(words) for words in split])
+        owner = np.repeat(np.arange(len(texts)), counts)
+        lost = np.zeros(len(texts), bool)
+        lost[owner[self._known.groups[which] < 0]] = True
+        counts[lost] = 0
+        return self._known.pick(which[~lost[owner]]), counts
 
 
 @cache
@@ -171,34 +196,31 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataF
     ``byte_tokenizer`` and ``piece_model`` are the files of the tokenizers A
     and B. ``groups`` holds the token ids as ``a1,a2|b1;a3|b2,b3``, ``ends``
     the byte at which each group ends, counted in a space and the text, and
-    ``links`` the two tokens that end there. Special tokens in a text are
+    ``links`` the two tokens that end there, as A's id * 2^32 + B's. Special tokens in a text are
     plain text. A text that is null, empty or not given back byte for byte by
     both tokenizers has no tokens. Repeated rows stay.
     """
     definition, model = Path(byte_tokenizer).read_text(encoding="utf-8"), Path(piece_model).read_bytes()
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_a long, n_b long, groups string, ends array<long>, links array<struct<a: int, b: int>>"
+    schema = f"doc_id {kind}, n_a long, n_b long, groups string, ends array<long>, links array<long>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
         for batch in batches:
             done = 0
             for part in shared.chunks(batch.column("text").to_pylist()):
-                texts = aligner.align(part)
-                per_group = np.frombuffer(b"".join([word[3] for words in texts for word in words]), np.int32).reshape(-1, 3)
-                counts = [sum(len(word[3]) for word in words) // 12 for words in texts]
-                bounds = np.concatenate([[0], np.cumsum(counts)])
-                total = np.concatenate([[0], np.cumsum(per_group[:, 0], dtype=np.int64)])
-                ends = total[1:] - np.repeat(total[bounds[:-1]], counts)
-                links = pa.StructArray.from_arrays([pa.array(per_group[:, 1]), pa.array(per_group[:, 2])], names=["a", "b"])
-                offsets = pa.array(bounds.astype(np.int32))
+                words, counts = aligner.align(part)
+                bounds = np.append(0, np.cumsum(counts))
+                tokens, groups = (np.append(np.zeros_like(own[:1]), np.cumsum(own, axis=0), axis=0)[bounds] for own in (words.tokens, words.groups))
+                total = np.append(0, np.cumsum(words.cuts[:, 0]))
+                ends = total[1:] - np.repeat(total[groups[:-1]], np.diff(groups))
+                offsets = pa.array(groups.astype(np.int32))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").slice(done, len(part)),
-                    pa.array([sum(word[0] for word in words) for words in texts], pa.int64()),
-                    pa.array([sum(word[1] for word in words) for words in texts], pa.int64()),
-                    pa.array(["".join([word[2] for word in words])[:-1] for words in texts], pa.string()),
+                    *(pa.array(own) for own in np.diff(tokens, axis=0).T),
+                    pa.array(["".join(words.text[a:b])[:-1] for a, b in pairwise(bounds.tolist())], pa.string()),
                     pa.ListArray.from_arrays(offsets, pa.array(ends)),
-                    pa.ListArray.from_arrays(offsets, links),
+                    pa.ListArray.from_arrays(offsets, pa.array((words.cuts[:, 1] << 32) + words.cuts[:, 2])),
                 ], names=["doc_id", "n_a", "n_b", "groups", "ends", "links"])
                 done += len(part)
 
@@ -206,15 +228,15 @@ def align_texts(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataF
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
-    """How often each two tokens end together in the corpus: a, b, links, and whether it is the most for b.
+    """How often each two tokens end together in the corpus: link, links, and whether it is the most for its B token.
 
     Of two such tokens, one is the end of the other. A token has no more ends
     than bytes, so there are fewer pairs than bytes in both vocabularies, at
     any size of the corpus.
     """
-    counts = aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count("*").alias("links"))
-    most = counts.groupBy("b").agg(F.max("links").alias("most"))
-    return counts.join(most, "b").select("a", "b", "links", (F.col("links") == F.col("most")).alias("best"))
+    counts = shared.checkpointed(aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("links")))
+    most = F.max("links").over(Window.partitionBy(F.col("link") % 2**32))
+    return counts.select("link", "links", (F.col("links") == most).alias("best"))
 
 
 def summarise_alignment(aligned: DataFrame) -> DataFrame:
@@ -232,8 +254,8 @@ def summarise_alignment(aligned: DataFrame) -> DataFrame:
     ))
     # The counts are few enough to be broadcast, as count_links says.
     counts = F.broadcast(count_links(rows))
-    each = rows.select(*own, F.explode_outer("links").alias("link")).select(*own, "link.a", "link.b")
-    return each.join(counts, ["a", "b"], "left").groupBy(*own).agg(
+    each = rows.select(*own, F.explode_outer("links").alias("link"))
+    return each.join(counts, "link", "left").groupBy(*own).agg(
         F.count("links").alias("n_links"), F.count_if("best").alias("n_best"), F.coalesce(F.sum("links"), F.lit(0)).alias("count_sum")
     ).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
