@@ -1,9 +1,9 @@
 """Writers.
 
 Every writer replaces its target (``overwrite``) through Spark's commit
-protocol, so a rerun after a stop leaves exactly one complete output.  A CSV
-report is one ordered file at every size, which is what its readers ask for;
-the Parquet outputs are the ones to compute from.
+protocol, so a rerun after a stop leaves exactly one complete output.  Small
+CSV reports are one ordered file, large ones a row of files whose names are in
+the order of their rows.
 """
 
 from __future__ import annotations
@@ -35,6 +35,16 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> Non
     df.repartition(1).sortWithinPartitions(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def write_ordered_csv(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> None:
+    """Write ``df`` as CSV files that together are sorted: by row in each, and from file to file by name.
+
+    Spark deals out ranges of rows, as many as the size asks for, and numbers
+    the files by range. ``order_by`` should tell rows apart, so that no range
+    grows large.
+    """
+    df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
 def write_delivery(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files, one for each task."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
