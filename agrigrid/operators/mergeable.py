@@ -11,9 +11,9 @@ without rereading everything that came before.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agrigrid.functions.status import Severity
@@ -26,13 +26,15 @@ def partial_state(
     worst: Mapping[str, Severity],
     any_flags: Mapping[str, str],
     count_as: str = "source_rows",
+    counts: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Partial state per key of ``df``'s rows."""
+    """Partial state per key of ``df``'s rows; ``counts`` adds the number of rows that meet a condition."""
     aggs = [F.count(F.lit(1)).alias(count_as)]
     for c in means:
         aggs += [F.sum(c).alias(f"{c}__sum"), F.count(c).alias(f"{c}__n")]
     aggs += [F.max(sev.rank(F.col(c))).alias(f"{c}__rank") for c, sev in worst.items()]
     aggs += [F.bool_or(src).alias(out) for out, src in any_flags.items()]
+    aggs += [F.count_if(test).alias(name) for name, test in (counts or {}).items()]
     return df.groupBy(*keys).agg(*aggs)
 
 
@@ -43,6 +45,7 @@ def merge_state(
     worst: Mapping[str, Severity],
     any_flags: Mapping[str, str],
     count_as: str = "source_rows",
+    counts: Iterable[str] = (),
 ) -> DataFrame:
     """Merge partial-state rows that share a key."""
     aggs = [F.sum(count_as).alias(count_as)]
@@ -50,6 +53,7 @@ def merge_state(
         aggs += [F.sum(f"{c}__sum").alias(f"{c}__sum"), F.sum(f"{c}__n").alias(f"{c}__n")]
     aggs += [F.max(f"{c}__rank").alias(f"{c}__rank") for c in worst]
     aggs += [F.bool_or(out).alias(out) for out in any_flags]
+    aggs += [F.sum(name).alias(name) for name in counts]
     return state.groupBy(*keys).agg(*aggs)
 
 

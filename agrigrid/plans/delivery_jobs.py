@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from agrigrid.functions.dates import SLASH_DAY_FIRST, day_offset, month_start, utc_day
 from agrigrid.operators.anchors import compare_windows, window_label
 from agrigrid.operators.profile import with_known_flag
+from agrigrid.plans.arrival_store import ArrivalStore
 from agrigrid.plans.incremental import ARRIVAL, KEYS, daily_from_state, daily_state
-from agrigrid.plans.panel_versions import BASE, apply_arrivals, current_panel, running_daily
-from agrigrid.plans.parcels import ParcelTables, clean_metadata, clean_readings, panel_from, require_unique_keys
+from agrigrid.plans.panel_versions import BASE, running_daily
+from agrigrid.plans.parcels import READING_COLUMNS, ParcelTables, clean_metadata, clean_readings, panel_from, require_unique_keys
 from agrigrid.plans.quality import READING_ISSUES, reading_issue_counts
 from agrigrid.plans.reading_reports import slash_date_ambiguity
 from agrigrid.plans.register import clean_updates
@@ -32,6 +33,7 @@ from agrigrid.sources.workspace import job_dir
 #: Readings dated outside these days would widen the panel's calendar, so a delivery with one is held back.
 SEASON = (date(2026, 1, 1), date(2026, 12, 31))
 OUTSIDE = "outside_season"
+HELD_READINGS = f"{', '.join(f'{c} string' for c in READING_COLUMNS)}, received_at timestamp, {ARRIVAL} date"
 
 
 # ---------------------------------------------------------------- publishing behind a gate
@@ -55,15 +57,17 @@ def gate_report(clean: DataFrame, register: DataFrame, thresholds: DataFrame, se
 
 def gated_publish(
     spark: SparkSession, raw_readings: DataFrame, raw_register: DataFrame, thresholds: DataFrame, store_dir: str,
-    season: tuple[date, date] = SEASON,
+    season: tuple[date, date] = SEASON, anew: bool = False,
 ) -> DataFrame:
-    """Upsert the arrival days that pass every blocking check into the stored panel and return that panel.
+    """Publish the arrival days that pass every blocking check in the stored panel and return that panel.
 
     ``gate`` below ``store_dir`` keeps the report of every arrival day, and
-    ``quarantine`` the raw readings of those held back. Both are written
-    before the panel and replaced by arrival day, as are the panel's rows, so
-    offering a day again changes nothing. Fails before writing when a
-    register key is null, empty or repeated.
+    ``quarantine`` the raw readings of those held back (see ``held_readings``).
+    Both are written before the panel and replaced by arrival day, as are the
+    panel's states, so offering a day again changes nothing. A day that was
+    published and no longer passes leaves the panel. Days that are not on
+    offer stay as they are, unless the store is to begin ``anew``. Fails before
+    writing when a register key is null, empty or repeated.
     """
     require_unique_keys(raw_register)
     register = clean_metadata(raw_register)
@@ -71,24 +75,37 @@ def gated_publish(
     clean = clean_readings(raw_readings).withColumn(ARRIVAL, arrival)
 
     report = gate_report(clean, register, thresholds, season)
-    write_parquet(report.repartitionByRange(ARRIVAL), f"{store_dir}/gate", partition_by=(ARRIVAL,))
-    decided = spark.read.schema(report.schema).parquet(f"{store_dir}/gate")
+    write_parquet(report.repartitionByRange(ARRIVAL), f"{store_dir}/gate", partition_by=(ARRIVAL,), dynamic=not anew)
+    offered = clean.select(ARRIVAL).distinct()
+    decided = spark.read.schema(report.schema).parquet(f"{store_dir}/gate").join(offered, ARRIVAL, "left_semi")
     # At most one entry for each arrival day.
-    is_held = F.col(ARRIVAL).isin([row[0] for row in decided.where("outcome = 'hold'").select(ARRIVAL).distinct().collect()])
+    held = [row[0] for row in decided.where("outcome = 'hold'").select(ARRIVAL).distinct().collect()]
+    is_held = F.col(ARRIVAL).isin(held)
 
     kept_back = raw_readings.withColumn(ARRIVAL, arrival).where(is_held)
-    write_parquet(kept_back.repartitionByRange(ARRIVAL, "received_at"), f"{store_dir}/quarantine", partition_by=(ARRIVAL,))
+    write_parquet(kept_back.repartitionByRange(ARRIVAL, "received_at"), f"{store_dir}/quarantine", partition_by=(ARRIVAL,), dynamic=not anew)
 
-    write_parquet(register, f"{store_dir}/register")
-    apply_arrivals(spark, store_dir, clean.where(~is_held))
-    return current_panel(spark, store_dir)
+    store = ArrivalStore(spark, f"{store_dir}/panel")
+    if anew or not store.exists():
+        store.start(raw_register, clean.where(~is_held))
+    else:
+        write_parquet(register, f"{store.path}/register")
+        store.withdraw(held)
+        store.deliver(clean.where(~is_held))
+    return store.panel()
+
+
+def held_readings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The raw readings of the days that ``gated_publish`` holds back now."""
+    held = spark.read.parquet(f"{store_dir}/gate").where("outcome = 'hold'").select(ARRIVAL).distinct()
+    return spark.read.schema(HELD_READINGS).parquet(f"{store_dir}/quarantine").join(held, ARRIVAL, "left_semi")
 
 
 def run_gated_arrival_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The panel of all arrival days that pass the quality limits."""
     tables = ParcelTables(spark, tables_dir)
     store = job_dir(spark, "gated_panel", tables_dir)
-    return gated_publish(spark, tables.readings(), tables.metadata(), tables.thresholds(), store)
+    return gated_publish(spark, tables.readings(), tables.metadata(), tables.thresholds(), store, anew=True)
 
 
 # ---------------------------------------------------------------- loggers that write the month first

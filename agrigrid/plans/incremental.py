@@ -27,7 +27,7 @@ a batch rerun after a stop leaves the same table.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +60,13 @@ FLAGS = {
 ARRIVAL = "arrival_day"
 
 
-def daily_state(clean: DataFrame, extra_keys: Iterable[str] = (), keep_undated: bool = False) -> DataFrame:
+def daily_state(
+    clean: DataFrame, extra_keys: Iterable[str] = (), keep_undated: bool = False, counts: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Partial daily state of clean readings.  Undated readings are left out
     unless ``keep_undated``: they never reach the panel or its calendar."""
     rows = clean if keep_undated else clean.filter(F.col("date").isNotNull())
-    return partial_state(rows, (*extra_keys, *KEYS), MEANS, WORST, FLAGS)
+    return partial_state(rows, (*extra_keys, *KEYS), MEANS, WORST, FLAGS, counts=counts)
 
 
 def daily_from_state(state: DataFrame) -> DataFrame:

@@ -72,19 +72,21 @@ def _new_days(states: DataFrame) -> list[tuple[date, date]]:
     return days
 
 
-def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame) -> None:
+def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame, anew: bool = False) -> None:
     """Upsert clean readings tagged with their ``arrival_day``, all days in one go.
 
+    ``anew`` drops all that was stored before.
+
     Days already stored that arrived later than the earliest of these are
     brought up to date too, as they build on it.
     """
     state = daily_state(clean, extra_keys=(ARRIVAL,))
     laid_out = state.repartitionByRange(ARRIVAL, "date", "parcel_id")
-    write_parquet(laid_out, f"{store_dir}/states", partition_by=(ARRIVAL,))
+    write_parquet(laid_out, f"{store_dir}/states", partition_by=(ARRIVAL,), dynamic=not anew)
     first = clean.agg(F.min(ARRIVAL)).first()[0]
     if first is None:
         # Without a reading nothing changes, but the table is there for its readers.
-        write_parquet(spark.createDataFrame([], VERSIONS), f"{store_dir}/versions", partition_by=(ARRIVAL,))
+        write_parquet(spark.createDataFrame([], VERSIONS), f"{store_dir}/versions", partition_by=(ARRIVAL,), dynamic=not anew)
         return
     states = spark.read.schema(state.schema).parquet(f"{store_dir}/states")
     register = spark.read.parquet(f"{store_dir}/register").select("parcel_id", *REGISTER_ATTRIBUTES)
@@ -107,7 +109,7 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame) -> Non
         **{name: flag(F.col(name)) for name in FLAGS},
     })
     laid_out = rows.select(ARRIVAL, *PANEL_COLUMNS).repartitionByRange(ARRIVAL, "date", "parcel_id")
-    write_parquet(laid_out, f"{store_dir}/versions", partition_by=(ARRIVAL,))
+    write_parquet(laid_out, f"{store_dir}/versions", partition_by=(ARRIVAL,), dynamic=not anew)
 
 
 def current_panel(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -127,7 +129,7 @@ def incremental_panel_upsert(
     require_unique_keys(raw_register)
     write_parquet(clean_metadata(raw_register), f"{store_dir}/register")
     arrival = F.when(F.col("received_at") < F.lit(cutoff), F.lit(BASE)).otherwise(utc_day(F.col("received_at")))
-    apply_arrivals(spark, store_dir, clean_readings(raw_readings).withColumn(ARRIVAL, arrival))
+    apply_arrivals(spark, store_dir, clean_readings(raw_readings).withColumn(ARRIVAL, arrival), anew=True)
     return current_panel(spark, store_dir)
 
 

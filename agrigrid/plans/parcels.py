@@ -74,6 +74,10 @@ PANEL_COLUMNS = (
     "was_duplicate_key", "had_bad_sensor", "had_invalid_ndvi", "had_invalid_temperature",
     "had_invalid_rainfall", "area_invalid",
 )
+AUDIT_COLUMNS = (
+    "reading_rows", "iso_date_rows", "slash_date_rows", "month_name_date_rows", "invalid_ndvi_rows", "invalid_temperature_rows",
+    "invalid_rainfall_rows", "unknown_sensor_rows", "metadata_rows", "output_rows", "missing_reading_rows",
+)
 REGISTER_ATTRIBUTES = ("mill_id", "crop_type", "sowing_date", "area_hectares", "area_invalid")
 
 
@@ -181,9 +185,11 @@ def require_unique_keys(raw_register: DataFrame) -> None:
 # ---------------------------------------------------------------- daily rows
 
 
-def daily_readings(clean: DataFrame) -> DataFrame:
+def daily_readings(clean: DataFrame, counts: dict[str, Column] | None = None) -> DataFrame:
     """One row per (parcel_id, date); null keys are groups of their own.
 
+    ``counts`` adds, by name, how many of a day's readings meet a condition.
+
     Values from bad sensors are averaged too (invalid ones are already null);
     the day's status is the worst reported one.
     """
@@ -198,11 +204,13 @@ def daily_readings(clean: DataFrame) -> DataFrame:
             "had_invalid_temperature": "temperature_invalid",
             "had_invalid_rainfall": "rainfall_invalid",
         },
+        counts=counts,
     )
     return merged.select(
         *DAILY_COLUMNS[:-2],
         (F.col("sensor_status") != F.lit("ok")).alias("is_bad_sensor"),
         (F.col("source_rows") > F.lit(1)).alias("was_duplicate_key"),
+        *(counts or {}),
     )
 
 
@@ -339,30 +347,35 @@ def crop_summary(panel: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- audit
 
 
-def reading_audit(clean: DataFrame) -> DataFrame:
-    """One row of reading counts, computed in a single pass."""
+def audit_tests() -> dict[str, Column]:
+    """What the audit counts in clean readings, besides all of them."""
     shape = shape_name(F.col("date_raw"))
-    return clean.agg(
-        F.count(F.lit(1)).alias("reading_rows"),
-        F.count_if(shape == F.lit("iso")).alias("iso_date_rows"),
-        F.count_if(shape == F.lit("slash")).alias("slash_date_rows"),
-        F.count_if(shape == F.lit("month_name")).alias("month_name_date_rows"),
-        F.count_if(F.col("ndvi_invalid")).alias("invalid_ndvi_rows"),
-        F.count_if(F.col("temperature_invalid")).alias("invalid_temperature_rows"),
-        F.count_if(F.col("rainfall_invalid")).alias("invalid_rainfall_rows"),
-        F.count_if(F.col("sensor_status") == F.lit("unknown")).alias("unknown_sensor_rows"),
-    )
+    return {
+        "iso_date_rows": shape == F.lit("iso"),
+        "slash_date_rows": shape == F.lit("slash"),
+        "month_name_date_rows": shape == F.lit("month_name"),
+        "invalid_ndvi_rows": F.col("ndvi_invalid"),
+        "invalid_temperature_rows": F.col("temperature_invalid"),
+        "invalid_rainfall_rows": F.col("rainfall_invalid"),
+        "unknown_sensor_rows": F.col("sensor_status") == F.lit("unknown"),
+    }
+
+
+def daily_audit(daily: DataFrame) -> DataFrame:
+    """One row of reading counts, from daily rows that carry the counts of ``audit_tests``."""
+    sums = {"reading_rows": "source_rows"} | {name: name for name in audit_tests()}
+    return daily.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in sums.items()))
 
 
-def audit_counts(clean: DataFrame, register: DataFrame, panel: DataFrame) -> DataFrame:
-    """The one-row audit: reading counts, register rows, panel rows and gaps.
+def audit_counts(readings: DataFrame, register: DataFrame, panel: DataFrame) -> DataFrame:
+    """The one-row audit: the reading counts of ``daily_audit``, register rows, panel rows and gaps.
 
     The register and panel counts are scalar subqueries attached to the
-    reading aggregate, so the three global aggregates run without a join.
+    reading counts, so the three global aggregates run without a join.
     """
     register_rows = scalar_fields(register.agg(F.count(F.lit(1)).alias("rows")))["rows"]
     pan = scalar_fields(panel.agg(F.count(F.lit(1)).alias("rows"), F.count_if("missing_reading").alias("gaps")))
-    return reading_audit(clean).select(
+    return readings.select(
         "*",
         register_rows.alias("metadata_rows"),
         pan["rows"].alias("output_rows"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import SLASH_DAY_FIRST, shape_name, utc_day
+from agrigrid.operators.panel import calendar_bounds
 from agrigrid.operators.profile import copy_profile, known_keys, repeat_profile, with_known_flag
 from agrigrid.operators.ranking import global_top_k
 from agrigrid.plans.parcels import (
@@ -265,7 +266,7 @@ def run_reading_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     tables, clean = _clean(spark, tables_dir)
     require_unique_keys(tables.metadata())
     register = clean_metadata(tables.metadata())
-    return reading_reconciliation(clean, register, panel_from(daily_readings(clean), register))
+    return reading_reconciliation(clean, register, panel_from(daily_readings(clean), register, bounds=calendar_bounds(clean, "date")))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -46,4 +46,4 @@ def test_audit(tables, con):
     clean = P.clean_readings(tables.readings())
     register = P.clean_metadata(tables.metadata())
     panel = P.panel_from(P.daily_readings(clean), register)
-    assert_same(P.audit_counts(clean, register, panel), con, P.AUDIT_SQL)
+    assert_same(P.audit_counts(P.daily_audit(P.daily_readings(clean, P.audit_tests())), register, panel), con, P.AUDIT_SQL)

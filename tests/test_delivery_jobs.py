@@ -67,6 +67,16 @@ def test_only_days_that_pass_reach_the_panel(spark):
     assert sorted(r.date for r in spark.read.parquet(f"{store}/quarantine").collect()) == ["2025-03-03", "2026-03-02"]
 
 
+def test_stricter_limits_take_a_published_day_back(spark):
+    raw = readings(spark, [("P1", f"2026-03-0{day}", ndvi, "ok", (3, day, 9)) for day, ndvi in ((1, "0.1"), (2, "7"))])
+    limit = lambda percent: spark.createDataFrame([("invalid_ndvi", percent, "fail")], "check_name string, max_percent double, severity string")
+    store = tempfile.mkdtemp(prefix="gate-")
+    publish = lambda percent: D.gated_publish(spark, raw, register(spark, "P1"), limit(percent), store).count()
+    assert (publish(100.0), D.held_readings(spark, store).count()) == (2, 0)
+    assert (publish(50.0), D.held_readings(spark, store).count()) == (1, 1)
+    assert (publish(100.0), D.held_readings(spark, store).count()) == (2, 0)
+
+
 def test_nothing_is_published_when_every_day_is_held(spark):
     limits = spark.createDataFrame([("invalid_ndvi", 0.0, "fail")], "check_name string, max_percent double, severity string")
     raw = readings(spark, [("P1", "2026-03-02", "7", "ok", (3, 2, 9))])
