@@ -93,10 +93,9 @@ def in_days(days: list[date | None]) -> Column:
 class PanelStore:
     """The stored register, partial states and panel of one incremental pipeline."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_day: int = 1, batch_col: str = ARRIVAL):
+    def __init__(self, spark: SparkSession, root: str, batch_col: str = ARRIVAL):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.files_per_day = files_per_day
         self.batch_col = batch_col
         self.register_path = f"{self.root}/register"
         self.base_path = f"{self.root}/state/base"
@@ -141,10 +140,8 @@ class PanelStore:
         return lo, hi
 
     def _write_panel(self, rows: DataFrame, dynamic: bool) -> None:
-        """Write panel rows as ``files_per_day`` sorted files per date
-        partition (raise it for registers with many parcels)."""
-        spread = F.pmod(F.xxhash64("parcel_id"), F.lit(self.files_per_day))
-        laid_out = rows.select(*PANEL_COLUMNS).repartition("date", spread).sortWithinPartitions("date", "parcel_id")
+        """Write panel rows as date partitions; a day with many parcels gets several tasks and files."""
+        laid_out = rows.select(*PANEL_COLUMNS).repartitionByRange("date", "parcel_id").sortWithinPartitions("date", "parcel_id")
         write_parquet(laid_out, self.panel_path, partition_by=("date",), dynamic=dynamic)
 
     def write_whole_panel(self, bounds: tuple[date | None, date | None]) -> None:

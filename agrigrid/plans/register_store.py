@@ -50,10 +50,16 @@ class RegisterStore:
     root: str
 
     def start(self, register: DataFrame) -> None:
-        """Store the first register; one that is stored already stays. The marker comes last, for a stop in between."""
-        if not table_exists(self.spark, f"{self.root}/ready"):
-            write_parquet(register.select(*RECORD_COLUMNS), f"{self.root}/base")
-            write_parquet(self.spark.range(1), f"{self.root}/ready")
+        """Store the first register. One that is stored already stays, with its changes, unless another one is given.
+
+        The marker, a digest of the register, comes last, for a stop in between.
+        """
+        rows = register.select(*RECORD_COLUMNS)
+        digest = rows.agg(F.count("*").alias("rows"), F.coalesce(F.bit_xor(F.xxhash64(*RECORD_COLUMNS)), F.lit(0)).alias("digest")).first()
+        if stored_table(self.spark, f"{self.root}/ready", "rows long, digest long").first() != digest:
+            write_parquet(rows, f"{self.root}/base")
+            write_parquet(self.spark.createDataFrame([], f"{CHANGE}, load long"), f"{self.root}/changes", partition_by=("load",), dynamic=False)
+            write_parquet(self.spark.createDataFrame([digest]), f"{self.root}/ready")
 
     def base(self) -> DataFrame:
         return stored_table(self.spark, f"{self.root}/base", RECORD)

@@ -148,7 +148,7 @@ def daily_collapse_stream(raw: DataFrame, out_dir: str, checkpoint: str,
         if not days:
             return
         merged = daily_from_state(staged.filter((F.col(BATCH) <= batch_id) & in_days(days)).drop(BATCH))
-        write_parquet(merged.repartition("date"), daily_path, partition_by=("date",))
+        write_parquet(merged.repartitionByRange("date", "parcel_id"), daily_path, partition_by=("date",))
 
     return (
         clean.writeStream.foreachBatch(upsert)

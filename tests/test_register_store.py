@@ -6,7 +6,7 @@ import glob
 import tempfile
 from datetime import datetime, timezone
 
-from agrigrid.plans.parcels import clean_readings, daily_readings, panel_from
+from agrigrid.plans.parcels import clean_metadata, clean_readings, daily_readings, panel_from
 from agrigrid.plans.register import apply_updates, register_drift, register_history
 from agrigrid.plans.register_store import CHANGE, PanelByRecord, RegisterStore
 from tests.compare import spark_rows
@@ -92,3 +92,17 @@ def test_drift_names_changed_fields(spark):
     assert sorted((row.parcel_id, row.change, row.changed_fields) for row in rows) == [("P1", "changed", "mill_id"), ("P3", "added", None)]
     back = register_drift(store.history(), _at(12), _at(1)).collect()
     assert sorted((row.parcel_id, row.change, row.new_mill_id) for row in back) == [("P1", "changed", "M1"), ("P3", "vanished", None)]
+
+
+def test_another_first_register_starts_anew(spark):
+    store = RegisterStore(spark, tempfile.mkdtemp(prefix="register-") + "/store")
+    fields = "parcel_id string, mill_id string, crop_type string, sowing_date string, area_hectares string"
+    given = lambda *rows: clean_metadata(spark.createDataFrame([(key, "M1", crop, "2026-03-01", "1") for key, crop in rows], fields))
+    change = given(("P1", "beet")).drop("notes").selectExpr("*", "1L AS update_id", "TIMESTAMP '2026-05-01' AS updated_at")
+    current = lambda: {(r.parcel_id, r.crop_type) for r in store.current().collect()}
+    for _ in range(2):  # the same register again keeps its changes
+        store.start(given(("P1", "cane"), ("P2", "cane")))
+        store.add_log(change)
+        assert current() == {("P1", "beet"), ("P2", "cane")}
+    store.start(given(("P1", "cane")))
+    assert current() == {("P1", "cane")}

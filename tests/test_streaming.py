@@ -43,7 +43,11 @@ def _write_rows(folder: str, name: str, fields: tuple[str, ...], rows: list[tupl
         return pa.int64() if field == "update_id" else pa.string()
 
     table = pa.table({f: pa.array([r[i] for r in rows], type=arrow_type(f)) for i, f in enumerate(fields)})
-    pq.write_table(table, os.path.join(folder, name))
+    path = os.path.join(folder, name)
+    pq.write_table(table, path)
+    # Streams take files by modification time; files written in one go could share it.
+    at = os.stat(folder).st_ctime + len(os.listdir(folder))
+    os.utime(path, (at, at))
 
 
 # Arrival files in received_at order; later files repeat days, fix a status,
