@@ -14,6 +14,7 @@ Neighbouring windows that are found make up one passage.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, reduce
@@ -256,6 +257,25 @@ def _partial(
         yield from zip(*(x.tolist() for x in (text, item, begin, end, edits)), strict=True)
 
 
+def _short_items(index: Index, chars: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, begin and end of whole words that are an item without a q-gram; such items allow no edit."""
+    as_text = lambda own: own.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    short: dict[str, list[int]] = {}
+    for item in np.flatnonzero((index.sizes > 0) & (index.sizes < Q) & (index.wholes == np.arange(len(index.items)))).tolist():
+        short.setdefault(as_text(index.items[item]), []).append(item)
+    if not short:
+        return
+    # Items may overlap each other, so the match itself takes up no characters.
+    longest_first = "|".join(map(re.escape, sorted(short, key=len, reverse=True)))
+    pattern = re.compile(rf"(?<![^ ])(?=({longest_first})(?![^ ]))")
+    for text, (low, high) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
+        for match in pattern.finditer(as_text(chars[low:high])):
+            words = match[1].split(" ")
+            for count in range(1, len(words) + 1):
+                for item in short.get(" ".join(words[:count]), ()):
+                    yield text, item, match.start(), match.start() + len(" ".join(words[:count]))
+
+
 def passages(index: Index, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
     """Text number, item number, begin, end and edits of every benchmark passage, in characters of the text."""
     chars, source, bounds = normalised(texts)
@@ -291,6 +311,8 @@ def passages(index: Index, texts: list[str]) -> list[tuple[int, int, int, int, i
                     parts.setdefault((t, whole), []).append((begin, end, edits, offset, offset + int(index.sizes[i])))
     for t, i, begin, end, edits in _partial(index, chars, bounds, parts):
         found[t, i].append((begin, end, edits))
+    for t, i, begin, end in _short_items(index, chars, bounds):
+        found.setdefault((t, i), []).append((begin, end, 0))
     out = []
     for (t, i), spans in found.items():
         raw = texts[t].encode("utf-16-le", "surrogatepass") if spans else b""
@@ -325,7 +347,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     to 8 % of an item may be edited. An item may also be quoted in part: nine
     tenths of a short one or 95 characters of a long one are enough. Edits are
     then those of the quoted part. Null and empty texts hold no passage.
-    An item of fewer than eight letters or digits is too short to be found.
+    An item of fewer than eight characters is found where it stands as whole
+    words, without edits.
     Repeated rows report their passages one by one.
     """
     kind = benchmark.schema["item_id"].dataType.simpleString()

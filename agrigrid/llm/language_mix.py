@@ -43,18 +43,27 @@ def _letters() -> np.ndarray:
 
 
 def trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Classes of all letter trigrams, word limits included, and the bounds of each text."""
+    """Classes of all letter trigrams, word limits included, and the bounds of each text.
+
+    Each text begins and ends with a word limit, whatever stands beside it.
+    """
     units, bounds = shared.code_units(texts)
     letters = _letters()[units]
     # A word's first letter is preceded by a limit, and the last one followed by one.
     solid = letters > 0
     keep = solid.copy()
     keep[1:] |= solid[:-1]
+    begins = bounds[:-1][bounds[:-1] < bounds[1:]]
+    keep[begins] = solid[begins]
     source = np.flatnonzero(keep)
-    chars = np.concatenate([[0], letters[source], [0]]).astype(np.uint32)
-    value = (chars[:-2] * np.uint32(0x9E3779B1) ^ chars[1:-1]) * np.uint32(0x85EBCA77) ^ chars[2:]
+    limits = np.searchsorted(source, bounds)
+    begins, ends = limits[:-1][limits[:-1] < limits[1:]], limits[1:][limits[:-1] < limits[1:]]
+    chars = letters[source].astype(np.uint32)
+    before, after = np.roll(chars, 1), np.roll(chars, -1)
+    before[begins] = after[ends - 1] = 0
+    value = (before * np.uint32(0x9E3779B1) ^ chars) * np.uint32(0x85EBCA77) ^ after
     value = (value * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - CLASSES.bit_length() + 1)
-    return value, np.searchsorted(source, bounds)
+    return value, limits
 
 
 @dataclass(frozen=True)

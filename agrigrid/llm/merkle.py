@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -25,6 +26,9 @@ from agrigrid.llm import shared
 RANGE_ROWS, MOST_RANGES = 500, 10_000
 _SENTENCE = re.compile(r"[^.!?]*[.!?]*\s*")
 _DIGEST = 16
+#: Longer sentences are cut after words, and longer words after characters, that their own content chooses: about every 16th.
+LONG_SENTENCE, LONG_WORD = 200, 64
+_WORD = re.compile(r"\S*\s*")
 
 
 @dataclass(frozen=True, slots=True)
@@ -45,6 +49,20 @@ def _parent(children: list[Node]) -> Node:
     )
 
 
+def _cut(sentence: str) -> list[str]:
+    """A sentence in parts. An edit changes only the parts around it, also where nothing ends a sentence for long."""
+    if len(sentence) <= LONG_SENTENCE:
+        return [sentence]
+    parts, held = [], []
+    for word in _WORD.findall(sentence):
+        for piece in [word] if len(word) <= LONG_WORD else word:
+            held.append(piece)
+            if zlib.crc32(piece.encode("utf-8", "surrogatepass")) % 16 == 0:
+                parts.append("".join(held))
+                held = []
+    return [part for part in (*parts, "".join(held)) if part]
+
+
 def tree(text: str) -> Node:
     """Root over sections over paragraphs over sentences; all characters are in exactly one leaf.
 
@@ -54,7 +72,7 @@ def tree(text: str) -> Node:
     """
     sections, open_section = [], []
     for line in text.splitlines(keepends=True):
-        paragraph = _parent([_leaf(part) for part in _SENTENCE.findall(line) if part])
+        paragraph = _parent([_leaf(part) for sentence in _SENTENCE.findall(line) for part in _cut(sentence)])
         if line.startswith("#") and open_section:
             sections.append(_parent(open_section))
             open_section = []

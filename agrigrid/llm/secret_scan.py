@@ -3,9 +3,11 @@
 Long unbroken runs of key characters are candidates, and so is whatever is
 assigned to a name like ``password``. Most are harmless: long words, card or
 order numbers, file paths. The forest tells them from secrets by length,
-character transitions, dictionary coverage, path and neighbouring words. It
-learns from labelled findings. ``label_clear_findings`` gives labels by rule to
-those that leave no doubt, where no reviewed ones exist.
+character transitions, dictionary coverage, path and neighbouring words, and
+decides on every one of them. It learns from labelled findings. Where no
+reviewed ones exist, ``label_clear_findings`` labels by rule those that leave
+no doubt. The forest does not see what that rule looks for, the name that a
+value is assigned to, so it has to tell secrets by everything else.
 
 Everything here is DataFrame and SQL work inside the JVM.
 """
@@ -48,10 +50,14 @@ TRAINING_ROWS = 50_000
 DICTIONARY_WORDS = 300
 REDACTED = "[REDACTED]"
 
+#: What the forest sees, and what only the rule for labels does.
 FEATURES = (
-    "length", "digits", "capitals", "vowels", "transitions", "distinct", "dictionary",
-    "in_path", "slashes", "assigned", "quoted", "credential_word", "harmless_word",
+    "length", "digits", "capitals", "vowels", "signs", "transitions", "distinct", "dictionary",
+    "in_path", "slashes", "quoted", "neighbours", "prose", "harmless_word",
 )
+NAMING = ("assigned", "credential_word")
+#: One of this many labelled findings is kept from the forest to measure it.
+HELD_OUT = 5
 
 
 def find_candidates(docs: DataFrame, *keys: str) -> DataFrame:
@@ -93,18 +99,21 @@ def _share(pattern: str) -> Column:
 
 
 def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
-    """``findings`` (value, before, after and any other columns but those of FEATURES) with the features of the forest."""
+    """``findings`` (value, before, after and any other columns but FEATURES and NAMING) with what forest and rule look at."""
     before, value = F.lower("before"), F.col("value")
-    covered = F.lit(0.0)
+    around = F.concat(before, F.lit(" "), F.lower("after"))
+    covered = known = F.lit(0.0)
     if dictionary:
         # Longer words first, so that they are not covered in part.
         words = "|".join(sorted(dictionary, key=lambda word: (-len(word), word)))
         covered = 1 - F.length(F.regexp_replace(F.lower("value"), F.lit(words), F.lit(""))) / F.length("value")
+        known = F.regexp_count(around, F.lit(rf"\b(?:{words})\b"))
     features = {
         "length": F.length("value"),
         "digits": _share("[0-9]"),
         "capitals": _share("[A-Z]"),
         "vowels": _share("[aeiouAEIOU]"),
+        "signs": _share("[^A-Za-z0-9]"),
         "transitions": _share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z])"),
         "distinct": F.size(F.array_distinct(F.split(value, ""))),
         "dictionary": covered,
@@ -113,9 +122,11 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
         "assigned": before.rlike("([=:][=>]?\\s*[\"']?|\\bbearer\\s+)$"),
         "quoted": before.rlike("[\"']$") & F.col("after").rlike("^[\"']"),
         "credential_word": before.rlike(rf"{CREDENTIAL_NAME}\W{{0,12}}(is\W{{1,3}})?$"),
+        "neighbours": known,
+        "prose": F.regexp_count(around, F.lit(r"[\p{L} ]")) / F.length(around),
         "harmless_word": before.rlike(rf"({HARMLESS_WORDS})\W{{0,5}}$"),
     }
-    return findings.withColumns({name: features[name].cast("double") for name in FEATURES})
+    return findings.withColumns({name: features[name].cast("double") for name in (*FEATURES, *NAMING)})
 
 
 def _named() -> Column:
@@ -154,20 +165,37 @@ def _assembled(featured: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(featured)
 
 
-def judge(docs: DataFrame, *keys: str) -> DataFrame:
-    """Candidates of ``docs`` with ``score`` (probability of a secret) and ``is_secret``, by a forest fitted on the clear ones.
+def _held_out() -> Column:
+    """By the value, so that copies of a finding are all on one side."""
+    return F.pmod(F.xxhash64("value"), F.lit(HELD_OUT)) == 0
+
 
-    Clear findings keep their label. Without examples of both kinds there is
-    no forest, and every other value assigned to a credential word is a secret.
+def scored_findings(docs: DataFrame, *keys: str) -> DataFrame:
+    """Candidates of ``docs`` with all features, ``label`` (null if in doubt), ``held_out`` and the forest's ``score``.
+
+    The forest learns from labelled findings that are not held out. If these
+    lack one of the two labels, it learns from all; if all do, there is no
+    forest, and every value assigned to a credential word is a secret unless
+    it is labelled harmless.
     """
     featured = shared.checkpointed(
-        label_clear_findings(with_features(find_candidates(docs, *keys), frequent_words(docs)))
+        label_clear_findings(with_features(find_candidates(docs, *keys), frequent_words(docs))).withColumn("held_out", _held_out())
     )
-    model = fit_filter(featured)
+    model = fit_filter(featured.where("not held_out")) or fit_filter(featured)
     if model is None:
-        scored = featured.withColumn("score", F.coalesce("label", _named().cast("double")))
-    else:
-        scored = model.transform(_assembled(featured)).withColumn("score", F.coalesce("label", vector_to_array("probability")[1]))
+        return featured.withColumn("score", F.coalesce("label", _named().cast("double")))
+    return model.transform(_assembled(featured)).withColumn("score", vector_to_array("probability")[1])
+
+
+def measure_filter(docs: DataFrame) -> DataFrame:
+    """How the forest does on labelled findings that it has not seen: label, findings and those it agrees on."""
+    seen = scored_findings(docs).where("held_out and label is not null")
+    return seen.groupBy("label").agg(F.count("*").alias("findings"), F.count_if((F.col("score") >= 0.5) == (F.col("label") == 1)).alias("right"))
+
+
+def judge(docs: DataFrame, *keys: str) -> DataFrame:
+    """Candidates of ``docs`` with ``score`` (the forest's probability of a secret) and ``is_secret``."""
+    scored = scored_findings(docs, *keys)
     return scored.select(*keys, "start", "value", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 

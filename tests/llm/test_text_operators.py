@@ -311,3 +311,45 @@ def test_language_mixture_names_both_languages():
     model = language_mix.Languages(["aa", "bb"], chances / chances.sum(axis=0))
     shares, _ = model.mixture(np.concatenate([np.tile(one, 6), np.tile(two, 3)]))
     assert shares[0] > shares[1] > 0.2
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    bench = spark.createDataFrame([(1, "Paris"), (2, "42"), (3, "a 42"), (4, "?!")], "item_id int, text string")
+    texts = ["Answer: Paris", "parisian comparison", "is a 42, or 421", "paris", "\U0001f600 Paris!", None]
+    found = decontamination.find_passages(table(spark, [(n, text, "en", "a") for n, text in enumerate(texts)]), bench).collect()
+    assert {(r.doc_id, r.item_id, texts[r.doc_id][r.start : r.end], r.edits) for r in found} == {
+        (0, 1, "Paris", 0), (2, 2, "42", 0), (2, 3, "a 42", 0), (3, 1, "paris", 0), (4, 1, "Paris", 0),
+    }
+
+
+def test_languages_do_not_depend_on_neighbouring_documents():
+    texts = ["river", "stone garden", "", "12", "x", "winter!", " and", "\U0001f600ab", "end"]
+    alone = [language_mix.trigrams([text])[0].tolist() for text in texts]
+    for order in (range(len(texts)), range(len(texts))[::-1]):
+        values, bounds = language_mix.trigrams([texts[n] for n in order])
+        assert [values[a:b].tolist() for a, b in zip(bounds, bounds[1:], strict=False)] == [alone[n] for n in order]
+
+
+def test_half_equal_texts_without_stops_are_half_alike():
+    words, other = prose(1, 800).replace(".", ""), prose(2, 800).replace(".", "")
+    for text, edit in ((words, other), (words.replace(" ", ""), other.replace(" ", ""))):
+        half = len(text) // 2
+        near = merkle.likeness(merkle.tree(text), merkle.tree(text[:half] + edit[half:]))
+        assert 0.4 < near < 0.6
+
+
+def test_the_forest_decides_on_every_finding(spark):
+    """Keys made up for this test; some stand where the rule for labels would call them secrets, some where it is in doubt."""
+    keys = [hashlib.sha1(f"made up {n}".encode()).hexdigest() for n in range(120)]
+    secret = [(n, f'river stone token = "{key}" garden', "en", "a") for n, key in enumerate(keys[:60])]
+    harmless = [(100 + n, f"see commit {key} and Donaudampfschifffahrten{n} then {4111111111111111 + n}", "en", "a") for n, key in enumerate(keys[60:])]
+    docs = table(spark, [*secret, *harmless])
+    seen = {r.label: r for r in secret_scan.measure_filter(docs).collect()}
+    assert all(r.right >= 0.95 * r.findings and r.findings > 5 for r in seen.values()) and set(seen) == {0.0, 1.0}
+    scores = secret_scan.scored_findings(docs)
+    assert scores.where("label is not null and score = label").count() < scores.count()
+    assert not {"assigned", "credential_word"} & set(secret_scan.FEATURES)
+    flipped = secret_scan.fit_filter(scores.withColumn("label", 1 - F.col("label")).drop("score", "features", "rawPrediction", "probability", "prediction"))
+    with pytest.MonkeyPatch.context() as patch:  # another forest gives other decisions
+        patch.setattr(secret_scan, "fit_filter", lambda *_: flipped)
+        assert secret_scan.scan_secrets(docs).where("is_secret and doc_id < 60").count() == 0
