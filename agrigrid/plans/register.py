@@ -136,11 +136,6 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[ParcelTables, DataFra
     return tables, clean_metadata(raw_register), clean_updates(tables.updates())
 
 
-def current_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, register, updates = _inputs(spark, tables_dir)
-    return apply_updates(register, updates)
-
-
 def run_register_update_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, register, updates = _inputs(spark, tables_dir)
     return update_effects(register, apply_updates(register, updates))
