@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import OTHER_SHAPE, parse_by_shape, shape_name, utc_day
 from agrigrid.functions.text import strip_spaces
+from agrigrid.operators.spread import spread_join
 from agrigrid.plans.parcels import ParcelTables, clean_metadata, clean_readings, require_unique_keys
 from agrigrid.plans.reading_reports import orphan_readings
 
@@ -49,9 +50,10 @@ def panel_lineage(raw_readings: DataFrame, register: DataFrame) -> DataFrame:
         "received_at",
         *(F.col(c).alias(f"raw_{c}") for c in measures),
     )
-    placed = rows.where("date is not null").join(register.select("parcel_id"), "parcel_id", "left_semi")
-    merged = F.count("*").over(Window.partitionBy("parcel_id", "date")).cast("int")
-    return placed.withColumn("source_rows", merged).select(
+    # Counted by day before they meet the register; a day may hold any share of the rows.
+    days = rows.where("date is not null").groupBy("parcel_id", "date").agg(F.count("*").cast("int").alias("source_rows"))
+    placed = days.join(register.select("parcel_id"), "parcel_id", "left_semi")
+    return spread_join(rows, placed, ["parcel_id", "date"], "inner").select(
         "parcel_id", "date", "source_rows", "received_at", *(f"raw_{c}" for c in measures)
     )
 

@@ -94,6 +94,22 @@ def top_uplift_parcels(panel: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("crop_type", "rank", "parcel_id", "ndvi_change")
 
 
+def crop_uplift_confidence(panel: DataFrame) -> DataFrame:
+    """Per crop: mean NDVI change after sowing over its parcels, its spread, standard error and t value.
+
+    Each parcel counts once. One parcel has no spread, and equal changes no t value.
+    """
+    changes = before_after_by_parcel(panel).where("ndvi_change IS NOT NULL")
+    crops = changes.groupBy("crop_type").agg(
+        F.count("*").alias("parcels"), F.avg("ndvi_change").alias("mean_change"),
+        F.when(F.count("*") > 1, F.stddev_samp("ndvi_change")).alias("stddev_change"),
+    )
+    error = F.col("stddev_change") / F.sqrt("parcels")
+    return crops.withColumn("standard_error", error).withColumn(
+        "t_value", F.when(F.col("stddev_change") > 0, F.col("mean_change") / F.col("standard_error"))
+    )
+
+
 def ndvi_peak_day(panel: DataFrame) -> DataFrame:
     """Per parcel: highest trusted NDVI on or after sowing, its earliest day
     and its distance from sowing."""
@@ -402,6 +418,10 @@ def run_area_weighted_before_after(spark: SparkSession, tables_dir: str) -> Data
     return area_weighted_before_after(_observed(spark, tables_dir))
 
 
+def run_crop_uplift_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crop_uplift_confidence(_observed(spark, tables_dir))
+
+
 def run_top_uplift_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_uplift_parcels(_observed(spark, tables_dir))
 
@@ -678,3 +698,11 @@ SELECT parcel_id, date, crop_type, ndvi_value, count(*) OVER g AS group_days,
 FROM panel WHERE sensor_status = 'ok' AND ndvi_value IS NOT NULL
 WINDOW g AS (PARTITION BY crop_type, date)
 """
+
+CROP_UPLIFT_CONFIDENCE_SQL = f"""
+SELECT *, stddev_change / sqrt(parcels) AS standard_error,
+  CASE WHEN stddev_change > 0 THEN mean_change / (stddev_change / sqrt(parcels)) END AS t_value
+FROM (
+  SELECT crop_type, count(*) AS parcels, avg(ndvi_change) AS mean_change, stddev_samp(ndvi_change) AS stddev_change
+  FROM ({BEFORE_AFTER_BY_PARCEL_SQL}) WHERE ndvi_change IS NOT NULL GROUP BY crop_type)
+"""

@@ -37,6 +37,8 @@ READINGS = "parcel_readings"
 METADATA = "parcel_metadata"
 UPDATES = "parcel_updates"
 THRESHOLDS = "quality_thresholds"
+DEPLOYMENTS = "logger_deployments"
+LIMITS = "calendar_limits"
 
 READING_COLUMNS = ("parcel_id", "date", "ndvi_value", "temperature_c", "rainfall_mm", "sensor_status")
 READING_OPTIONAL = {"received_at": "timestamp"}
@@ -44,6 +46,8 @@ METADATA_COLUMNS = ("parcel_id", "mill_id", "crop_type", "sowing_date", "area_he
 METADATA_OPTIONAL = {"notes": "string"}
 UPDATE_COLUMNS = ("update_id", "parcel_id", "mill_id", "crop_type", "sowing_date", "area_hectares", "updated_at")
 THRESHOLD_COLUMNS = ("check_name", "max_percent", "severity")
+DEPLOYMENT_COLUMNS = ("deployment_id", "logger_id", "parcel_id", "installed_on", "removed_on")
+LIMIT_COLUMNS = ("limit_name", "first_day", "last_day", "severity")
 
 # Physical plausibility ranges of the measures (closed bounds).
 NDVI_RANGE = RangeRule(low=0.0, high=1.0)
@@ -106,6 +110,12 @@ class ParcelTables:
     def thresholds(self) -> DataFrame:
         return bind_columns(self._read(THRESHOLDS), THRESHOLD_COLUMNS, None, THRESHOLDS)
 
+    def deployments(self) -> DataFrame:
+        return bind_columns(self._read(DEPLOYMENTS), DEPLOYMENT_COLUMNS, None, DEPLOYMENTS)
+
+    def limits(self) -> DataFrame:
+        return bind_columns(self._read(LIMITS), LIMIT_COLUMNS, None, LIMITS)
+
 
 # ---------------------------------------------------------------- cleaning
 

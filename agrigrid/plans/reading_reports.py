@@ -16,6 +16,7 @@ from agrigrid.functions.dates import SLASH_DAY_FIRST, shape_name, utc_day
 from agrigrid.operators.panel import calendar_bounds
 from agrigrid.operators.profile import copy_profile, known_keys, repeat_profile, with_known_flag
 from agrigrid.operators.ranking import global_top_k
+from agrigrid.operators.spread import spread_join
 from agrigrid.plans.parcels import (
     CLEAN_METADATA_SQL,
     CLEAN_READINGS_SQL,
@@ -86,12 +87,14 @@ def silent_parcels(clean: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def unplaced_readings(clean: DataFrame, register: DataFrame) -> DataFrame:
-    """Readings that reach no panel row, each with its reason."""
-    flagged = with_known_flag(clean, known_keys(register, "parcel_id"), "parcel_id")
-    reason = F.when(F.col("date").isNull(), F.lit("no_date")).when(~F.col("known"), F.lit("unknown_parcel"))
-    return flagged.select(
-        "parcel_id", "date_raw", "date", "sensor_status_raw", "received_at", reason.alias("reason")
-    ).filter(F.col("reason").isNotNull())
+    """Readings that reach no panel row, each with its reason.
+
+    Only those with a date are looked up in the register, and a parcel may
+    hold any share of them.
+    """
+    rows = clean.select("parcel_id", "date_raw", "date", "sensor_status_raw", "received_at")
+    unknown = spread_join(rows.where("date IS NOT NULL"), known_keys(register, "parcel_id"), ["parcel_id"], "left_anti")
+    return rows.where("date IS NULL").withColumn("reason", F.lit("no_date")).union(unknown.withColumn("reason", F.lit("unknown_parcel")))
 
 
 def reading_reconciliation(clean: DataFrame, register: DataFrame, panel: DataFrame) -> DataFrame:

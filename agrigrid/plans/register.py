@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrigrid.functions.text import blank_or_null
+from agrigrid.operators.spread import spread_join
 from agrigrid.plans.parcels import (
     CLEAN_METADATA_SQL,
+    CLEAN_READINGS_SQL,
     REGISTER_ATTRIBUTES,
     ParcelTables,
     clean_metadata,
+    clean_readings,
     clean_register,
     panel_sql,
     require_unique_keys,
@@ -90,6 +93,21 @@ def register_history(register: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def readings_with_record(clean: DataFrame, history: DataFrame) -> DataFrame:
+    """Every reading with the register record that was in force when it arrived, and ``in_register``: whether there was one.
+
+    Readings of parcels that were never registered, or only later, have nulls.
+    A parcel may hold any share of the readings.
+    """
+    readings = clean.select("parcel_id", "date", "ndvi_value", "sensor_status", "received_at")
+    records = history.select("parcel_id", F.lit(True).alias("found"), *VERSIONED, "valid_from", "valid_to")
+    arrived = F.col("received_at")
+    in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= arrived)) & (F.col("valid_to").isNull() | (F.col("valid_to") > arrived))
+    return spread_join(readings, records, ["parcel_id"], "left", in_force).select(
+        *readings.columns, F.col("found").isNotNull().alias("in_register"), *VERSIONED, "valid_from"
+    )
+
+
 def register_drift(history: DataFrame, old: datetime, new: datetime) -> DataFrame:
     """One row per parcel whose record at ``old`` differs from that at ``new``: added, vanished or changed."""
 
@@ -149,6 +167,12 @@ def run_register_drift_between_versions(
     return register_drift(register_history(register, updates), old, new)
 
 
+def run_readings_with_register_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings beside the register of their time; refuses a register with null, empty or repeated keys."""
+    tables, register, updates = _inputs(spark, tables_dir)
+    return readings_with_record(clean_readings(tables.readings()), register_history(register, updates))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements of the register merge, its history and its effects.
 
@@ -196,6 +220,13 @@ SELECT parcel_id, mill_id, crop_type, sowing_date, area_hectares, valid_from,
 FROM kept
 """
 
+READINGS_WITH_RECORD_SQL = f"""
+SELECT c.parcel_id, c.date, c.ndvi_value, c.sensor_status, c.received_at, h.parcel_id IS NOT NULL AS in_register,
+  h.mill_id, h.crop_type, h.sowing_date, h.area_hectares, h.valid_from
+FROM ({CLEAN_READINGS_SQL}) c LEFT JOIN ({REGISTER_HISTORY_SQL}) h
+  ON c.parcel_id = h.parcel_id AND coalesce(h.valid_from <= c.received_at, true) AND coalesce(h.valid_to > c.received_at, true)
+"""
+
 REGISTER_DRIFT_SQL = f"""
 WITH history AS ({REGISTER_HISTORY_SQL}),
 o AS (SELECT * FROM history WHERE coalesce(valid_from <= TIMESTAMPTZ '2026-03-01 00:00:00+00', true)

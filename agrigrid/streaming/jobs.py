@@ -18,12 +18,14 @@ present has been processed (``availableNow``), then returns the stored table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from agrigrid.functions.dates import utc_day
+from agrigrid.functions.text import strip_spaces
 from agrigrid.plans.incremental import (
     PanelStore,
     apply_arrival,
@@ -50,7 +52,7 @@ from agrigrid.plans.parcels import require_unique_keys
 from agrigrid.plans.register import clean_updates
 from agrigrid.plans.register_store import RegisterStore
 from agrigrid.sources.sinks import write_parquet
-from agrigrid.sources.tables import bind_columns, table_exists, table_path
+from agrigrid.sources.tables import bind_columns, stored_table, table_exists, table_path
 from agrigrid.sources.workspace import job_dir
 from agrigrid.streaming.sources import table_stream
 
@@ -266,6 +268,60 @@ def run_streaming_windowed_volume(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{out}/volume").select("reading_day", "readings")
 
 
+# ---------------------------------------------------------------- silent loggers
+
+SILENCE = timedelta(days=7)
+LAST_SEEN = "parcel_id string, seen timestamp"
+ALERTS = "parcel_id string, silent_since timestamp, resumed_at timestamp"
+
+
+def silence_alerts_stream(raw: DataFrame, out_dir: str, checkpoint: str, trigger: Mapping[str, object] = UNTIL_DONE) -> StreamingQuery:
+    """Raise an alert once a parcel has been silent for over a week, by the newest arrival of all, and close it at its next reading.
+
+    ``out_dir/alerts`` gets a row when an alert is raised and another one when
+    it is closed; ``silence_alerts`` puts them together. Readings arrive in
+    order of ``received_at``. The last sign of life of every parcel is kept in
+    two tables, written in turn: a batch reads one and replaces the other, so
+    it can be repeated after a stop.
+    """
+    key = F.nullif(strip_spaces("parcel_id"), F.lit(""))
+    arrivals = _raw_readings(raw).select(key.alias("parcel_id"), "received_at")
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        seen = [f"{out_dir}/seen-{(batch_id + turn) % 2}" for turn in (0, 1)]
+        before = stored_table(spark, seen[1], LAST_SEEN) if batch_id else spark.createDataFrame([], LAST_SEEN)
+        # No silence of a week fits into a day, so a day's first and last readings tell all.
+        days = batch.groupBy("parcel_id", utc_day(F.col("received_at"))).agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        signs = days.select("parcel_id", "first", "last").union(before.select("parcel_id", "seen", "seen"))
+        write_parquet(signs.groupBy("parcel_id").agg(F.max("last").alias("seen")), seen[0])
+
+        latest = spark.read.schema(LAST_SEEN).parquet(seen[0])
+        clock = latest.agg(F.max("seen")).scalar()
+        raised = latest.where(F.col("parcel_id").isNotNull() & (F.col("seen") + F.lit(SILENCE) < clock))
+        # Those raised by an earlier batch have not been seen since, and were as late then.
+        clock_before = before.agg(F.max("seen")).scalar()
+        new = raised.where(F.coalesce(F.col("seen") + F.lit(SILENCE) >= clock_before, F.lit(True)))
+        previous = F.lag("last").over(Window.partitionBy("parcel_id").orderBy("first", "last"))
+        known = signs.where("parcel_id IS NOT NULL").withColumn("previous", previous)
+        closed = known.where(F.col("previous") + F.lit(SILENCE) < F.col("first")).select("parcel_id", "previous", "first")
+        events = new.select("parcel_id", F.col("seen").alias("silent_since"), F.lit(None).cast("timestamp").alias("resumed_at")).union(closed)
+        write_parquet(events, f"{out_dir}/alerts/{BATCH}={batch_id}")
+
+    return arrivals.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def silence_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per alert so far: parcel_id, silent_since and resumed_at, null while the silence lasts."""
+    return stored_table(spark, f"{out_dir}/alerts", ALERTS).groupBy("parcel_id", "silent_since").agg(F.max("resumed_at").alias("resumed_at"))
+
+
+def run_streaming_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "streaming_silence_alerts", tables_dir)
+    source = table_stream(spark, table_path(tables_dir, READINGS))
+    silence_alerts_stream(source, out, f"{out}/checkpoint").awaitTermination()
+    return silence_alerts(spark, out)
+
 
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statement of the arrival-day counts over the raw readings table.
@@ -279,3 +335,12 @@ SELECT CAST(received_at AS DATE) AS received_day, count(*) AS rows,
 FROM ({CLEAN_READINGS_SQL}) AS clean
 GROUP BY 1
 """
+
+SILENCE_ALERTS_SQL = """
+WITH seen AS (SELECT trim(parcel_id, ' ') AS parcel_id, received_at FROM parcel_readings),
+steps AS (
+  SELECT parcel_id, received_at AS silent_since, lead(received_at) OVER (PARTITION BY parcel_id ORDER BY received_at) AS resumed_at
+  FROM seen WHERE parcel_id <> '')
+SELECT * FROM steps
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM seen)) > silent_since + INTERVAL 168 HOURS
+"""

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-TABLES = ("parcel_readings", "parcel_metadata", "parcel_updates", "quality_thresholds")
+TABLES = ("parcel_readings", "parcel_metadata", "parcel_updates", "quality_thresholds", "logger_deployments", "calendar_limits")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
