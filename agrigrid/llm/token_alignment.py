@@ -6,8 +6,9 @@ byte offsets of the other. Where several tokens share a character, their
 decoded bytes say where each one ends. The places where tokens of both end cut
 a text into groups, the smallest stretches that both cover with whole tokens.
 
-No token of either kind spans the gap between two words, so a worker encodes
-each distinct word once, many at a time, and puts texts together from them.
+No token of either kind spans the gap between two words or that between a word
+and the signs that close it. So a worker encodes each distinct word once, many
+at a time, and the few ways to close one, and puts texts together from them.
 """
 
 from __future__ import annotations
@@ -32,7 +33,10 @@ REMEMBERED_WORDS = 200_000
 #: Words that are encoded in one go, and how many of them as one text, which is faster than each alone or all together.
 AT_ONCE, PER_TEXT = 4096, 16
 #: Before a space that follows a letter, number or sign, if more than spaces follows.
-_WORD_LIMIT = re.compile(r"(?<=\S)(?= +[^ ])")
+_WORD_LIMIT = r"(?<=\S)(?= +[^ ])"
+#: Signs that may close a word, and the place before them, up to the next word or the end of the text.
+_SIGN = r"[!-/:-@\[-`{-~]"
+_CLOSING = rf"(?<=[^\W_])(?={_SIGN}+(?: +[^ ]|\Z))"
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -113,11 +117,25 @@ class Aligner:
         # How an id is written within a group and at its end: A's first, then B's.
         most = max(len(names), len(pieces))
         self._written = np.array([f"{i}{mark}" for mark in ",|,;" for i in range(most)], object).reshape(4, most)
-        # A piece with a space after other characters could span two words.
-        self._splits_words = not any("▁" in piece.lstrip("▁") for piece in pieces)
+        # A piece with a space after other characters could span two words, one with a sign after a letter a word and its end.
+        self._limit = None if any("▁" in piece.lstrip("▁") for piece in pieces) else re.compile(self._limits(pieces))
         self._number: dict[str, int] = {}
         self._known, self._met = NO_WORDS, np.zeros(0, np.int64)
 
+    @staticmethod
+    def _limits(pieces: list[str]) -> str:
+        """Where texts may be cut: nowhere that a piece holds together."""
+        kept = {pair[0] for piece in pieces if not _BYTE.fullmatch(piece) for pair in re.findall(rf"[^\W_](?={_SIGN})", piece)}
+        return f"{_WORD_LIMIT}|{_CLOSING}" + (f"(?<![{re.escape(''.join(sorted(kept)))}])" if kept else "")
+
+    def _encode_closing(self, signs: str) -> Words:
+        """Align signs that close a word, by what they add to one."""
+        word, both = self._encode([" a"]), self._encode([" a" + signs])
+        if both.groups[0] < 0:
+            return both
+        groups = word.groups[0]
+        return Words(both.tokens - word.tokens, both.groups - groups, [both.text[0][len(word.text[0]) :]], both.cuts[groups:])
+
     def _encode(self, words: list[str]) -> Words:
         """Align words that each begin with a space."""
         texts = ["".join(words[i : i + PER_TEXT]) for i in range(0, len(words), PER_TEXT)]
@@ -159,7 +177,7 @@ class Aligner:
 
     def align(self, texts: list[str]) -> tuple[Words, np.ndarray]:
         """All words of a space and each text, and how many there are for each text: none if it is empty or does not come back."""
-        split = [(_WORD_LIMIT.split(" " + text) if self._splits_words else [" " + text]) if text else [] for text in texts]
+        split = [(self._limit.split(" " + text) if self._limit else [" " + text]) if text else [] for text in texts]
         if len(self._number) > REMEMBERED_WORDS:
             keep = np.flatnonzero(self._met > 1)
             words = list(self._number)
@@ -169,11 +187,12 @@ class Aligner:
         new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in number]
         if new:
             # White space at the end of a text would run into the next word.
-            new, closing = [word for word in new if not word[-1].isspace()], [word for word in new if word[-1].isspace()]
-            parts = [*(new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)), *([word] for word in closing)]
-            new += closing
+            signs, last = [word for word in new if word[0] != " "], [word for word in new if word[0] == " " and word[-1].isspace()]
+            new = [word for word in new if word[0] == " " and not word[-1].isspace()]
+            parts = [*(new[i : i + AT_ONCE] for i in range(0, len(new), AT_ONCE)), *([word] for word in last)]
+            new += last + signs
             number.update(zip(new, range(len(number), len(number) + len(new)), strict=True))
-            self._known = Words.joined([self._known, *map(self._encode, parts)])
+            self._known = Words.joined([self._known, *map(self._encode, parts), *map(self._encode_closing, signs)])
         which = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
         self._met = np.bincount(which, minlength=len(number)) + np.append(self._met, np.zeros(len(new), np.int64))
         counts = np.array([len(words) for words in split])

@@ -19,6 +19,7 @@ TEXTS = [
     "漢字とかな 混じり文", "smile \U0001f600\U0001f680 x\U00010400", "é́ naïve ﬁ", "<|endoftext|> and <s> </s> <unk> <0x0A>", "it's we'll DON'T",
     "nul \x00 and \x1c sep \x85 next line  hard space", "a" * 3000, "word " * 500, "​﻿ zero", "؟ عربي", "Ⅷ ½ ²",
     "has ▁ mark", "▁", None, "",
+    "end. stop, \"quoted\"; (so)! x². ½? é́, dogs' it's' a_ b__ c.d. e.  ", "漢字. word?!... 12% f(x)) <s> a</s> b<s>", "www.a-b.org/c_d/. <0x41>. z.\nNext. q.\n",
 ]
 
 
