@@ -35,8 +35,8 @@ AT_ONCE, PER_TEXT = 4096, 16
 #: Before a space that follows a letter, number or sign, if more than spaces follows.
 _WORD_LIMIT = r"(?<=\S)(?= +[^ ])"
 #: Signs that may close a word, and the place before them, up to the next word or the end of the text.
-_SIGN = r"[!-/:-@\[-`{-~]"
-_CLOSING = rf"(?<=[^\W_])(?={_SIGN}+(?: +[^ ]|\Z))"
+_SIGNS = r"!-/:-@\[-`{-~"
+_CLOSING = rf"(?<=[^\W_])(?=[{_SIGNS}]+(?: +[^ ]|\Z))"
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -125,8 +125,10 @@ class Aligner:
     @staticmethod
     def _limits(pieces: list[str]) -> str:
         """Where texts may be cut: nowhere that a piece holds together."""
-        kept = {pair[0] for piece in pieces if not _BYTE.fullmatch(piece) for pair in re.findall(rf"[^\W_](?={_SIGN})", piece)}
-        return f"{_WORD_LIMIT}|{_CLOSING}" + (f"(?<![{re.escape(''.join(sorted(kept)))}])" if kept else "")
+        kept = {pair[0] for piece in pieces if not _BYTE.fullmatch(piece) for pair in re.findall(rf"[^\W_](?=[{_SIGNS}])", piece)}
+        unless = f"(?<![{re.escape(''.join(sorted(kept)))}])" if kept else ""
+        # A look at the next character passes over most places quickly.
+        return f"(?=[ {_SIGNS}])(?:{_WORD_LIMIT}|{_CLOSING}{unless})"
 
     def _encode_closing(self, signs: str) -> Words:
         """Align signs that close a word, by what they add to one."""
@@ -184,7 +186,7 @@ class Aligner:
             self._number = {words[i]: n for n, i in enumerate(keep.tolist())}
             self._known, self._met = self._known.pick(keep), np.zeros(len(keep), np.int64)
         number = self._number
-        new = [word for word in dict.fromkeys(chain.from_iterable(split)) if word not in number]
+        new = set(chain.from_iterable(split)).difference(number)
         if new:
             # White space at the end of a text would run into the next word.
             signs, last = [word for word in new if word[0] != " "], [word for word in new if word[0] == " " and word[-1].isspace()]
