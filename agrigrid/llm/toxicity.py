@@ -27,26 +27,25 @@ STEMS = (4, 5, 6, 7)
 #: The chain is fitted on about this many labelled documents at most.
 TRAINING_ROWS = 20_000
 FOLDS = 3
-#: This many toxic words and beginnings of words make a toxic document a severe case.
-SEVERE_TERMS = 10
-CATEGORIES = ("toxic", "severe")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def typical_terms(labelled: DataFrame, count: int = TERMS) -> list[str]:
-    """Words and word beginnings that are more frequent in toxic documents than in others, the clearest ones first.
+def typical_terms(labelled: DataFrame, category: str, count: int = TERMS) -> list[str]:
+    """Words and word beginnings that are more frequent in documents of a category than in others, the clearest ones first.
 
-    Beginnings catch the many endings of one stem. ``labelled`` has text and toxic.
+    Beginnings catch the many endings of one stem. ``labelled`` has text and the category as 0, 1 or null.
     """
-    size = labelled.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
+    found, other = F.sum(category), F.sum(1 - F.col(category))
+    size = labelled.agg(found.alias("bad"), other.alias("good")).first()
     if not size.bad or not size.good:
         return []
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     stems = F.flatten(F.transform(words, lambda word: F.array(word, *(F.left(word, F.lit(n)) for n in STEMS))))
     seen = (
-        labelled.select("toxic", F.explode(F.array_distinct(stems)).alias("term"))
+        labelled.where(F.col(category).isNotNull())
+        .select(category, F.explode(F.array_distinct(stems)).alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+        .agg(found.alias("bad"), other.alias("good"))
         .where("bad >= 3")
     )
     # How many standard errors lie between the two shares of documents with the term.
@@ -86,6 +85,7 @@ def _predicted(rows: DataFrame, model: LogisticRegressionModel | None, name: str
 def _fit(rows: DataFrame, inputs: list[str], category: str) -> LogisticRegressionModel | None:
     """A model for one category; None if its label never varies. The rarer label counts more, by the square root of the imbalance."""
     label = F.col(f"is_{category}")
+    rows = rows.where(label.isNotNull())
     size, found = rows.agg(F.count(label), F.sum(label)).first()
     if not found or found == size:
         return None
@@ -116,39 +116,34 @@ def fit_chain(rows: DataFrame, categories: Sequence[str]) -> list[LogisticRegres
     return models
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Toxicity of every document: doc_id, toxic_score, severe_score, toxic and severe.
+def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("toxic",)) -> DataFrame:
+    """Toxicity of every document: doc_id, for each category a score from 0 to 1 (``toxic_score``), and whether it applies (``toxic``).
 
-    ``labels`` has doc_id and toxic (0 or 1). A toxic document with several
-    distinct toxic words is a severe case. Null and empty texts hold no toxic
-    word. Without labels of both kinds nothing is toxic. Repeated rows keep
-    their rows.
+    ``labels`` has doc_id and a column of 0 and 1 for each category, null where
+    unknown. Each category also learns from what was predicted for those before
+    it. One without labels of both kinds applies to nothing. Null and empty
+    texts hold no toxic word. Repeated rows keep their rows.
     """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    marks = [F.max(F.when(F.col(c).isin(0, 1), F.col(c))).alias(c) for c in categories]
+    known = labels.where("doc_id is not null").groupBy("doc_id").agg(*marks).where(F.coalesce(*categories).isNotNull())
     part = TRAINING_ROWS / max(known.count(), TRAINING_ROWS)
     chosen = known.where(shared.fold(F.col("doc_id"), 1 << 20) < part * (1 << 20))
     # Copies of a text count once, so that a frequent one does not lend its own words to a category.
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id").dropDuplicates(["text"])
-    terms = typical_terms(labelled)
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text")
+    labelled = shared.checkpointed(texts.agg(F.min("doc_id").alias("doc_id"), *(F.max(c).alias(c) for c in categories)))
+    terms = list(dict.fromkeys(term for category in categories for term in typical_terms(labelled, category)))
     if not terms:
-        return docs.select("doc_id", *(F.lit(0.0).alias(f"{c}_score") for c in CATEGORIES), *(F.lit(False).alias(c) for c in CATEGORIES))
-    flags = F.col("flags")
-    found = F.aggregate(flags, F.lit(0.0), lambda total, flag: total + flag)
-    rows = shared.checkpointed(
-        labelled.select("toxic", shared.fold(F.col("doc_id"), FOLDS).alias("fold"), term_flags(terms).alias("flags")).select(
-            "fold",
-            array_to_vector(flags).alias("terms"),
-            F.col("toxic").cast("double").alias("is_toxic"),
-            ((F.col("toxic") == 1) & (found >= SEVERE_TERMS)).cast("double").alias("is_severe"),
-        )
-    )
-    scored = docs.select("doc_id", array_to_vector(term_flags(terms)).alias("terms"))
-    for category, model in zip(CATEGORIES, fit_chain(rows, CATEGORIES), strict=True):
+        return docs.select("doc_id", *(F.lit(0.0).alias(f"{c}_score") for c in categories), *(F.lit(False).alias(c) for c in categories))
+    flags = array_to_vector(term_flags(terms)).alias("terms")
+    truth = [F.col(c).cast("double").alias(f"is_{c}") for c in categories]
+    rows = shared.checkpointed(labelled.select(shared.fold(F.col("doc_id"), FOLDS).alias("fold"), flags, *truth))
+    scored = docs.select("doc_id", flags)
+    for category, model in zip(categories, fit_chain(rows, categories), strict=True):
         scored = _predicted(scored, model, f"p_{category}")
     return scored.select(
         "doc_id",
-        *(F.col(f"p_{c}").alias(f"{c}_score") for c in CATEGORIES),
-        *((F.col(f"p_{c}") >= 0.5).alias(c) for c in CATEGORIES),
+        *(F.col(f"p_{c}").alias(f"{c}_score") for c in categories),
+        *((F.col(f"p_{c}") >= 0.5).alias(c) for c in categories),
     )
 
 

@@ -303,6 +303,21 @@ def test_models_on_held_out_documents(spark):
     assert np.mean([r.toxic == bool(marks[r.doc_id][2]) for r in judged]) > 0.97
 
 
+def test_toxicity_chain_learns_one_category_from_another(spark):
+    """Made-up documents: threats are insults that also name a place, so knowing of an insult helps."""
+    pick, rows, marks = random.Random(5), [], []
+    for n in range(600):
+        insult, place = n % 3 == 0, n % 2 == 0
+        words = [pick.choice(WORDS) for _ in range(30)] + ["grobian"] * insult + ["doorstep"] * place
+        rows.append((n, " ".join(words), "en", "a"))
+        marks.append((n, int(insult), int(insult and place) if n % 5 else None, None))
+    known = spark.createDataFrame(marks, "doc_id long, insult int, threat int, slur int")
+    categories = ("insult", "threat", "slur")
+    held = toxicity.score_toxicity(table(spark, rows), known.where("doc_id < 400"), categories).where("doc_id >= 400").collect()
+    assert held and held[0].asDict().keys() == {"doc_id", *categories, *(f"{c}_score" for c in categories)}
+    assert all((r.insult, r.threat, r.slur) == (r.doc_id % 3 == 0, r.doc_id % 6 == 0, False) for r in held)
+
+
 def test_language_mixture_names_both_languages():
     chances = np.full((language_mix.CLASSES, 2), 1e-6)
     one, two = (language_mix.trigrams([t])[0] for t in ("kalomitu milotuka", "schrungein achungein"))
