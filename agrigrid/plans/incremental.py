@@ -45,7 +45,7 @@ from agrigrid.plans.parcels import (
     panel_from,
 )
 from agrigrid.plans.parcels import require_unique_keys
-from agrigrid.sources.sinks import write_parquet
+from agrigrid.sources.sinks import by_partition, write_parquet
 from agrigrid.sources.workspace import job_dir
 
 KEYS = ("parcel_id", "date")
@@ -69,9 +69,28 @@ def daily_state(
     return partial_state(rows, (*extra_keys, *KEYS), MEANS, WORST, FLAGS, counts=counts)
 
 
+def arrival_state(clean: DataFrame, key: str = ARRIVAL, large: Column | None = None, **options) -> DataFrame:
+    """``daily_state`` of each batch ``key``, dealt out to be written by batch.
+
+    The readings are shuffled once, by batch and a share of its parcel-days.
+    They are merged where they are written, so no task has to keep the days of
+    all that it read, and a batch has few files. Batches that are ``large``,
+    such as all readings before the first increment, get more shares.
+    """
+    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = F.lit(max(1, partitions // 8))
+    shares = few if large is None else F.when(large, partitions).otherwise(few)
+    dealt = clean.withColumn("__share", F.hash(key, F.pmod(F.hash(*KEYS), shares))).repartition("__share")
+    return daily_state(dealt, (key, "__share"), **options).drop("__share")
+
+
 def daily_from_state(state: DataFrame) -> DataFrame:
-    """Merged daily rows, as ``daily_readings`` gives them, from partial state."""
-    merged = finalise_state(merge_state(state, KEYS, MEANS, WORST, FLAGS), KEYS, MEANS, WORST, FLAGS)
+    """Merged daily rows, as ``daily_readings`` gives them, from partial state.
+
+    A parcel has no more states than days and batches, however many readings
+    it sends, so they are brought together by parcel, as the panel needs them.
+    """
+    merged = finalise_state(merge_state(state.repartition("parcel_id"), KEYS, MEANS, WORST, FLAGS), KEYS, MEANS, WORST, FLAGS)
     return merged.select(
         *KEYS, *MEANS, "source_rows", *FLAGS, "sensor_status",
         (F.col("sensor_status") != F.lit(STATUS_SEVERITY.order[0])).alias("is_bad_sensor"),
@@ -141,8 +160,7 @@ class PanelStore:
 
     def _write_panel(self, rows: DataFrame, dynamic: bool) -> None:
         """Write panel rows as date partitions; a day with many parcels gets several tasks and files."""
-        laid_out = rows.select(*PANEL_COLUMNS).repartitionByRange("date", "parcel_id").sortWithinPartitions("date", "parcel_id")
-        write_parquet(laid_out, self.panel_path, partition_by=("date",), dynamic=dynamic)
+        write_parquet(by_partition(rows.select(*PANEL_COLUMNS), "date", "parcel_id"), self.panel_path, partition_by=("date",), dynamic=dynamic)
 
     def write_whole_panel(self, bounds: tuple[date | None, date | None]) -> None:
         """Replace the whole panel with the one the base state gives over
@@ -157,8 +175,12 @@ class PanelStore:
         partitions."""
         if not days:
             return
-        daily = daily_from_state(self.state_until(arrival_day, days))
-        self._write_panel(panel_from(daily, self.register(), days=F.array(*[F.lit(d) for d in days])), dynamic=True)
+        first, last = min(days), max(days)
+        if len(days) == (last - first).days + 1:
+            span = {"bounds": (F.lit(first), F.lit(last))}
+        else:
+            span = {"days": F.array(*[F.lit(d) for d in days])}
+        self._write_panel(panel_from(daily_from_state(self.state_until(arrival_day, days)), self.register(), **span), dynamic=True)
 
 
 def initial_build(store: PanelStore, clean: DataFrame, register: DataFrame) -> tuple[date | None, date | None]:
@@ -167,7 +189,7 @@ def initial_build(store: PanelStore, clean: DataFrame, register: DataFrame) -> t
     write_parquet(register, store.register_path)
     store._written(store.register_path)
     base = daily_state(clean)
-    write_parquet(base.repartitionByRange("date", "parcel_id").sortWithinPartitions("date"), store.base_path)
+    write_parquet(base.sortWithinPartitions("date"), store.base_path)
     store._written(store.base_path)
     stage_arrivals(store, clean.limit(0).withColumn(store.batch_col, F.lit(None).cast("date")), replace_all=True)
     lo, hi = store._table(store.base_path).agg(F.min("date"), F.max("date")).first()
@@ -182,9 +204,8 @@ def stage_arrivals(store: PanelStore, clean_with_arrival: DataFrame,
     unless ``replace_all``.  The returned map has at most one entry per
     (arrival day, calendar day), however many readings there are."""
     key = store.batch_col
-    state = daily_state(clean_with_arrival, extra_keys=(key,))
-    laid_out = state.repartitionByRange(key, "date", "parcel_id").sortWithinPartitions(key, "date")
-    write_parquet(laid_out, store.arrivals_path, partition_by=(key,), dynamic=not replace_all)
+    state = arrival_state(clean_with_arrival, key, large=F.lit(True))
+    write_parquet(state.sortWithinPartitions(key, "date"), store.arrivals_path, partition_by=(key,), dynamic=not replace_all)
     store._written(store.arrivals_path)
     staged = store.spark.read.schema(state.schema).parquet(store.arrivals_path)
     batches = clean_with_arrival.select(key).distinct()

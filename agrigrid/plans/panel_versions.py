@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.operators.mergeable import finalise_state
-from agrigrid.plans.incremental import ARRIVAL, FLAGS, KEYS, MEANS, WORST, daily_state
+from agrigrid.plans.incremental import ARRIVAL, FLAGS, KEYS, MEANS, WORST, arrival_state
 from agrigrid.plans.jobs import DEFAULT_CUTOFF
 from agrigrid.plans.parcels import (
     GAP_STATUS,
@@ -30,7 +30,7 @@ from agrigrid.plans.parcels import (
     clean_readings,
     require_unique_keys,
 )
-from agrigrid.sources.sinks import write_parquet
+from agrigrid.sources.sinks import by_partition, write_parquet
 from agrigrid.sources.workspace import job_dir
 
 #: The arrival day that stands for everything received before the first increment.
@@ -80,9 +80,8 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame, anew:
     Days already stored that arrived later than the earliest of these are
     brought up to date too, as they build on it.
     """
-    state = daily_state(clean, extra_keys=(ARRIVAL,))
-    laid_out = state.repartitionByRange(ARRIVAL, "date", "parcel_id")
-    write_parquet(laid_out, f"{store_dir}/states", partition_by=(ARRIVAL,), dynamic=not anew)
+    state = arrival_state(clean, large=F.col(ARRIVAL) == F.lit(BASE))
+    write_parquet(state, f"{store_dir}/states", partition_by=(ARRIVAL,), dynamic=not anew)
     first = clean.agg(F.min(ARRIVAL)).first()[0]
     if first is None:
         # Without a reading nothing changes, but the table is there for its readers.
@@ -91,13 +90,15 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame, anew:
     states = spark.read.schema(state.schema).parquet(f"{store_dir}/states")
     register = spark.read.parquet(f"{store_dir}/register").select("parcel_id", *REGISTER_ATTRIBUTES)
     since = F.col(ARRIVAL) >= F.lit(first)
-    touched = states.where(since).select(*KEYS).distinct()
-    readings = running_daily(states.join(touched, list(KEYS), "left_semi")).where(since)
     added = [row for row in _new_days(states) if row[0] >= first]
-    days = spark.createDataFrame(added, f"{ARRIVAL} date, date date")
+    if not anew:
+        states = states.join(states.where(since).select(*KEYS).distinct(), list(KEYS), "left_semi")
+    readings = running_daily(states).where(since)
+    # At most one entry for each calendar day.
+    days = F.broadcast(spark.createDataFrame(added, f"{ARRIVAL} date, date date"))
     grid = register.select("parcel_id").crossJoin(days).select(ARRIVAL, *KEYS)
-    keys = grid.union(readings.select(ARRIVAL, *KEYS)).distinct()
-    rows = keys.join(register, "parcel_id").join(readings, [ARRIVAL, *KEYS], "left")
+    gaps = grid.join(states.select(ARRIVAL, *KEYS), [ARRIVAL, *KEYS], "left_anti")
+    rows = readings.unionByName(gaps, allowMissingColumns=True).join(register, "parcel_id")
     seen = F.col("source_rows").isNotNull()
     flag = lambda test: F.coalesce(test, F.lit(False))
     rows = rows.withColumns({
@@ -108,8 +109,7 @@ def apply_arrivals(spark: SparkSession, store_dir: str, clean: DataFrame, anew:
         "sensor_status": F.coalesce("sensor_status", F.lit(GAP_STATUS)),
         **{name: flag(F.col(name)) for name in FLAGS},
     })
-    laid_out = rows.select(ARRIVAL, *PANEL_COLUMNS).repartitionByRange(ARRIVAL, "date", "parcel_id")
-    write_parquet(laid_out, f"{store_dir}/versions", partition_by=(ARRIVAL,), dynamic=not anew)
+    write_parquet(by_partition(rows.select(ARRIVAL, *PANEL_COLUMNS), ARRIVAL), f"{store_dir}/versions", partition_by=(ARRIVAL,), dynamic=not anew)
 
 
 def current_panel(spark: SparkSession, store_dir: str) -> DataFrame:
