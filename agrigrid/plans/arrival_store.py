@@ -26,7 +26,7 @@ from agrigrid.functions.dates import utc_day
 from agrigrid.operators.mergeable import merge_state
 from agrigrid.operators.panel import calendar_bounds
 from agrigrid.operators.profile import known_keys
-from agrigrid.plans.incremental import ARRIVAL, FLAGS, KEYS, MEANS, WORST, daily_from_state, daily_state
+from agrigrid.plans.incremental import ARRIVAL, FLAGS, KEYS, MEANS, WORST, arrival_state, daily_from_state
 from agrigrid.plans.parcels import (
     AUDIT_COLUMNS,
     ParcelTables,
@@ -121,9 +121,8 @@ class ArrivalStore:
         self._switch(1 - generation, ALL_DAYS)
 
     def _write(self, clean: DataFrame, generation: int, dynamic: bool) -> None:
-        state = daily_state(clean, (ARRIVAL,), keep_undated=True, counts=audit_tests())
-        laid_out = state.repartitionByRange(ARRIVAL, "date", "parcel_id")
-        write_parquet(laid_out, f"{self.path}/states-{generation}", partition_by=(ARRIVAL,), dynamic=dynamic)
+        state = arrival_state(clean, keep_undated=True, counts=audit_tests())
+        write_parquet(state, f"{self.path}/states-{generation}", partition_by=(ARRIVAL,), dynamic=dynamic)
 
     def deliver(self, clean: DataFrame) -> None:
         """Add whole deliveries. One that is stored already is replaced, one that was taken back counts again."""
@@ -159,8 +158,9 @@ class ArrivalStore:
         old = self.states(readable_from)
         merged = merge_state(old, KEYS, MEANS, WORST, FLAGS, counts=audit_tests()).withColumn(ARRIVAL, F.lit(readable_from))
         recent = self._all_states(generation).where(day > F.lit(readable_from))
-        laid_out = merged.unionByName(recent).repartitionByRange(ARRIVAL, "date", "parcel_id")
-        write_parquet(laid_out, f"{self.path}/states-{1 - generation}", partition_by=(ARRIVAL,), dynamic=False)
+        # The merged states are one partition and the recent ones stay as they are, so neither has to be dealt out again.
+        write_parquet(merged, f"{self.path}/states-{1 - generation}", partition_by=(ARRIVAL,), dynamic=False)
+        write_parquet(recent, f"{self.path}/states-{1 - generation}", partition_by=(ARRIVAL,))
         self._switch(1 - generation, readable_from)
 
     def release(self) -> None:
