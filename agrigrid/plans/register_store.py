@@ -124,7 +124,8 @@ class PanelByRecord:
         known = self._newest("readings", READINGS, *KEYS).drop("refresh")
         dated = clean.where(F.col("date").isNotNull())
         now = dated.groupBy(*KEYS).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*clean.columns)).alias("digest"))
-        write(now.subtract(known), "readings")
+        same_readings = [now[c].eqNullSafe(known[c]) for c in now.columns]
+        write(now.join(known, same_readings, "left_anti") if number else now, "readings")
         touched = self.spark.read.parquet(f"{self.root}/readings/refresh={number}").select(*KEYS)
         theirs = clean.join(changed.select("parcel_id"), "parcel_id", "left_semi")
         rows = panel_from(daily_readings(theirs), changed, bounds=calendar_bounds(clean, "date")).select(*PANEL_COLUMNS)
