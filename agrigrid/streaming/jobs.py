@@ -29,8 +29,8 @@ from agrigrid.functions.text import strip_spaces
 from agrigrid.plans.incremental import (
     PanelStore,
     apply_arrival,
+    arrival_state,
     daily_from_state,
-    daily_state,
     in_days,
     initial_build,
     stage_arrivals,
@@ -51,7 +51,7 @@ from agrigrid.plans.parcels import (
 from agrigrid.plans.parcels import require_unique_keys
 from agrigrid.plans.register import clean_updates
 from agrigrid.plans.register_store import RegisterStore
-from agrigrid.sources.sinks import write_parquet
+from agrigrid.sources.sinks import by_partition, write_parquet
 from agrigrid.sources.tables import bind_columns, stored_table, table_exists, table_path
 from agrigrid.sources.workspace import job_dir
 from agrigrid.streaming.sources import table_stream
@@ -143,14 +143,14 @@ def daily_collapse_stream(raw: DataFrame, out_dir: str, checkpoint: str,
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = daily_state(batch.withColumn(BATCH, F.lit(batch_id)), extra_keys=(BATCH,), keep_undated=True)
+        state = arrival_state(batch.withColumn(BATCH, F.lit(batch_id)), BATCH, large=F.lit(True), keep_undated=True)
         write_parquet(state, state_path, partition_by=(BATCH,))
         staged = spark.read.parquet(state_path)
         days = [r[0] for r in staged.filter(F.col(BATCH) == batch_id).select("date").distinct().collect()]
         if not days:
             return
         merged = daily_from_state(staged.filter((F.col(BATCH) <= batch_id) & in_days(days)).drop(BATCH))
-        write_parquet(merged.repartitionByRange("date", "parcel_id"), daily_path, partition_by=("date",))
+        write_parquet(by_partition(merged, "date"), daily_path, partition_by=("date",))
 
     return (
         clean.writeStream.foreachBatch(upsert)
