@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import OTHER_SHAPE, parse_by_shape, shape_name, utc_day
 from agrigrid.functions.text import strip_spaces
-from agrigrid.operators.spread import spread_join
+from agrigrid.operators.spread import hot_keys
 from agrigrid.plans.parcels import ParcelTables, clean_metadata, clean_readings, require_unique_keys
 from agrigrid.plans.reading_reports import orphan_readings
 
@@ -50,12 +50,17 @@ def panel_lineage(raw_readings: DataFrame, register: DataFrame) -> DataFrame:
         "received_at",
         *(F.col(c).alias(f"raw_{c}") for c in measures),
     )
-    # Counted by day before they meet the register; a day may hold any share of the rows.
-    days = rows.where("date is not null").groupBy("parcel_id", "date").agg(F.count("*").cast("int").alias("source_rows"))
-    placed = days.join(register.select("parcel_id"), "parcel_id", "left_semi")
-    return spread_join(rows, placed, ["parcel_id", "date"], "inner").select(
-        "parcel_id", "date", "source_rows", "received_at", *(f"raw_{c}" for c in measures)
-    )
+    dated = rows.where("parcel_id is not null and date is not null")
+    known = register.select("parcel_id")
+    columns = ("parcel_id", "date", "source_rows", "received_at", *(f"raw_{c}" for c in measures))
+    # A parcel may send any share of the readings. Those that send very many are few: their days are counted first and looked up,
+    # so that their readings stay where they are. The others' are counted where they meet the register.
+    busy = F.broadcast(hot_keys(rows, ["parcel_id"]).select("parcel_id"))
+    days = dated.join(busy, "parcel_id", "left_semi").groupBy("parcel_id", "date").agg(F.count("*").cast("int").alias("source_rows"))
+    of_busy = dated.join(F.broadcast(days.join(known, "parcel_id", "left_semi")), ["parcel_id", "date"])
+    counted = F.count("*").over(Window.partitionBy("parcel_id", "date")).cast("int")
+    others = dated.join(busy, "parcel_id", "left_anti").repartition("parcel_id").withColumn("source_rows", counted)
+    return of_busy.select(*columns).union(others.join(known, "parcel_id", "left_semi").select(*columns))
 
 
 def _bare(key: Column) -> Column:
