@@ -75,12 +75,14 @@ def arrival_state(clean: DataFrame, key: str = ARRIVAL, large: Column | None = N
     The readings are shuffled once, by batch and a share of its parcel-days.
     They are merged where they are written, so no task has to keep the days of
     all that it read, and a batch has few files. Batches that are ``large``,
-    such as all readings before the first increment, get more shares.
+    such as all readings before the first increment, get more shares. The
+    number of tasks is fixed, as merging takes many times the memory of the
+    compact rows by which Spark would put small partitions together.
     """
     partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     few = F.lit(max(1, partitions // 8))
     shares = few if large is None else F.when(large, partitions).otherwise(few)
-    dealt = clean.withColumn("__share", F.hash(key, F.pmod(F.hash(*KEYS), shares))).repartition("__share")
+    dealt = clean.withColumn("__share", F.hash(key, F.pmod(F.hash(*KEYS), shares))).repartition(partitions, "__share")
     return daily_state(dealt, (key, "__share"), **options).drop("__share")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.plans import arrival_store as A
+from agrigrid.plans.incremental import arrival_state
 from agrigrid.plans.parcels import (
     ParcelTables, RegisterKeyError, audit_counts, audit_tests, clean_metadata, clean_readings, daily_audit, daily_readings, panel_from,
 )
@@ -52,6 +53,11 @@ def march(*days):
     return [date(2026, 3, day) for day in days]
 
 
+def test_states_are_merged_by_as_many_tasks_as_set(spark, raw):
+    """Small shuffled partitions are not put together, as merging takes much more memory than they do."""
+    assert arrival_state(arrived(raw)).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_withdrawn_deliveries_leave_no_trace_and_can_return(spark, store, raw):
     parcels = register(spark, "P1", "P2")
     store.start(parcels, arrived(raw))
