@@ -1,4 +1,4 @@
-"""Joins of many rows with a table of keys, of which a few may hold most rows.
+"""Dealing rows out to tasks: how many tasks a grouping needs, and joins with a table of keys of which a few may hold most rows.
 
 A plain shuffle sends all rows of a key to one task. Here a count shows which
 keys are hot. Their rows are dealt over several pieces, and their entries in
@@ -16,6 +16,16 @@ from pyspark.sql import functions as F
 
 #: No piece of a key has much more than this part of all rows.
 PIECES = 1000
+#: Rows that one task groups in some hundred MB of memory.
+TASK_ROWS = 1_000_000
+
+
+def grouping_tasks(rows: DataFrame) -> int:
+    """How many tasks should group ``rows``: as many as the session sets, or more so that each gets about ``TASK_ROWS`` at most.
+
+    ``rows`` are counted, so they should be cheap to read.
+    """
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows.count() // TASK_ROWS))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], pieces: int = PIECES) -> DataFrame:

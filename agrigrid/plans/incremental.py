@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.operators.mergeable import finalise_state, merge_state, partial_state
+from agrigrid.operators.spread import grouping_tasks
 from agrigrid.plans.jobs import DEFAULT_CUTOFF, read_panel_table
 from agrigrid.plans.parcels import (
     PANEL_COLUMNS,
@@ -75,24 +76,29 @@ def arrival_state(clean: DataFrame, key: str = ARRIVAL, large: Column | None = N
     The readings are shuffled once, by batch and a share of its parcel-days.
     They are merged where they are written, so no task has to keep the days of
     all that it read, and a batch has few files. Batches that are ``large``,
-    such as all readings before the first increment, get more shares. The
-    number of tasks is fixed, as merging takes many times the memory of the
-    compact rows by which Spark would put small partitions together.
+    such as all readings before the first increment, go to all tasks in equal
+    shares. The number of tasks grows with the readings, and small partitions
+    are not put together, as merging takes many times the memory of the
+    compact rows by which Spark would do so.
     """
-    partitions = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = F.lit(max(1, partitions // 8))
-    shares = few if large is None else F.when(large, partitions).otherwise(few)
-    dealt = clean.withColumn("__share", F.hash(key, F.pmod(F.hash(*KEYS), shares))).repartition(partitions, "__share")
+    few = max(1, int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 8)
+    parcel_day = F.hash(*KEYS)
+    share = F.pmod(parcel_day, F.lit(few))
+    if large is not None:
+        share = F.when(large, parcel_day).otherwise(share)
+    dealt = clean.withColumn("__share", F.hash(key, share)).repartition(grouping_tasks(clean), "__share")
     return daily_state(dealt, (key, "__share"), **options).drop("__share")
 
 
-def daily_from_state(state: DataFrame) -> DataFrame:
+def daily_from_state(state: DataFrame, partitions: int | None = None) -> DataFrame:
     """Merged daily rows, as ``daily_readings`` gives them, from partial state.
 
     A parcel has no more states than days and batches, however many readings
     it sends, so they are brought together by parcel, as the panel needs them.
+    Spark chooses the number of ``partitions`` unless it is given.
     """
-    merged = finalise_state(merge_state(state.repartition("parcel_id"), KEYS, MEANS, WORST, FLAGS), KEYS, MEANS, WORST, FLAGS)
+    by_parcel = state.repartition(*[partitions] if partitions else [], "parcel_id")
+    merged = finalise_state(merge_state(by_parcel, KEYS, MEANS, WORST, FLAGS), KEYS, MEANS, WORST, FLAGS)
     return merged.select(
         *KEYS, *MEANS, "source_rows", *FLAGS, "sensor_status",
         (F.col("sensor_status") != F.lit(STATUS_SEVERITY.order[0])).alias("is_bad_sensor"),

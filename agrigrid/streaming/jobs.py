@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from agrigrid.functions.dates import utc_day
 from agrigrid.functions.text import strip_spaces
+from agrigrid.operators.spread import grouping_tasks
 from agrigrid.plans.incremental import (
     PanelStore,
     apply_arrival,
@@ -139,21 +140,21 @@ def daily_collapse_stream(raw: DataFrame, out_dir: str, checkpoint: str,
     partial state of all batches up to it and replaces those partitions.
     """
     state_path, daily_path = f"{out_dir}/state", f"{out_dir}/daily"
-    clean = clean_readings(_raw_readings(raw))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = arrival_state(batch.withColumn(BATCH, F.lit(batch_id)), BATCH, large=F.lit(True), keep_undated=True)
+        state = arrival_state(clean_readings(batch).withColumn(BATCH, F.lit(batch_id)), BATCH, large=F.lit(True), keep_undated=True)
         write_parquet(state, state_path, partition_by=(BATCH,))
         staged = spark.read.parquet(state_path)
         days = [r[0] for r in staged.filter(F.col(BATCH) == batch_id).select("date").distinct().collect()]
         if not days:
             return
-        merged = daily_from_state(staged.filter((F.col(BATCH) <= batch_id) & in_days(days)).drop(BATCH))
+        states = staged.filter((F.col(BATCH) <= batch_id) & in_days(days)).drop(BATCH)
+        merged = daily_from_state(states, grouping_tasks(states))
         write_parquet(by_partition(merged, "date"), daily_path, partition_by=("date",))
 
     return (
-        clean.writeStream.foreachBatch(upsert)
+        _raw_readings(raw).writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
@@ -184,14 +185,13 @@ def panel_upsert_stream(raw: DataFrame, register: DataFrame, store_dir: str, che
         empty = clean_readings(_raw_readings(spark.createDataFrame([], raw.schema)))
         initial_build(store, empty, register)
         write_parquet(spark.range(1), ready)
-    clean = clean_readings(_raw_readings(raw))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = stage_arrivals(store, batch.withColumn(BATCH, F.lit(batch_id))).get(batch_id, [])
+        touched = stage_arrivals(store, clean_readings(batch).withColumn(BATCH, F.lit(batch_id))).get(batch_id, [])
         apply_arrival(store, batch_id, touched, store.bounds_before(batch_id))
 
     return (
-        clean.writeStream.foreachBatch(upsert)
+        _raw_readings(raw).writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
     )
 
